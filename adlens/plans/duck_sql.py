@@ -5,6 +5,11 @@
 day in 2024, and the guarded cost per conversion.
 """
 
+# Calendar date of a row of ``ad_m`` (month_no from the month name), or NULL.
+DATE_EXPR = """CASE WHEN month_no IS NOT NULL AND day BETWEEN 1
+              AND day(last_day(make_date(2024, month_no, 1)))
+         THEN make_date(2024, month_no, 1) + (day - 1) END"""
+
 AD_ROWS_CTE = """
 WITH ad_m AS (
   SELECT *,
@@ -23,12 +28,10 @@ ad_rows AS (
     CASE WHEN isnan(post_click_sales_amount) THEN NULL ELSE post_click_sales_amount END
       AS post_click_sales_amount,
     received_at,
-    CASE WHEN month_no IS NOT NULL AND day BETWEEN 1
-              AND day(last_day(make_date(2024, month_no, 1)))
-         THEN make_date(2024, month_no, 1) + (day - 1) END AS date,
+    DATE_EXPR AS date,
     CASE WHEN post_click_conversions > 0
          THEN (CASE WHEN isnan(cost) THEN NULL ELSE cost END) / post_click_conversions
          ELSE 0.0 END AS romi
   FROM ad_m
 )
-"""
+""".replace("DATE_EXPR", DATE_EXPR)
