@@ -186,14 +186,15 @@ WHERE s.session_id IS NULL OR l.ts < s.created_at
 
 # --- requests -----------------------------------------------------------------
 
-def _marked(spark: SparkSession, tables_dir: str) -> DataFrame:
+def marked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page request with its session's columns, validity and reason."""
     requests, sessions, logouts = _tables(spark, tables_dir, "page_requests", "auth_sessions", "logout_events")
     return S.mark_requests(requests, sessions, logouts)
 
 
 def request_validity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page request, repeats included, marked valid or invalid."""
-    return _marked(spark, tables_dir).select("request_id", "session_id", "page", "ts", "is_valid")
+    return marked_requests(spark, tables_dir).select("request_id", "session_id", "page", "ts", "is_valid")
 
 
 MARKED_REQUESTS_CTE = FIRST_LOGOUT_CTE + """
@@ -220,7 +221,7 @@ SELECT request_id, session_id, page, ts, is_valid FROM m
 def request_rejection_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests per UTC day, page and first rule broken."""
     return (
-        _marked(spark, tables_dir)
+        marked_requests(spark, tables_dir)
         .groupBy(utc_date("ts").alias("day"), "page", "reason")
         .agg(F.count_distinct("request_id").alias("requests"))
     )
@@ -274,7 +275,7 @@ def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: distinct accounts with a valid request and distinct
     valid requests."""
     return (
-        _marked(spark, tables_dir)
+        marked_requests(spark, tables_dir)
         .where(F.col("is_valid"))
         .groupBy(utc_date("ts").alias("day"))
         .agg(
@@ -366,7 +367,7 @@ def account_activity_summary_job(spark: SparkSession, tables_dir: str) -> DataFr
     login_counts = logins.groupBy("user_id").agg(F.count(F.lit(1)).alias("logins"))
     session_counts = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
     valid = (
-        _marked(spark, tables_dir)
+        marked_requests(spark, tables_dir)
         .where(F.col("is_valid"))
         .groupBy("user_id")
         .agg(
