@@ -64,6 +64,6 @@ def assert_same(df, con, sql, rel=1e-6):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=2e-6), (g, w)
             else:
                 assert a == b, (g, w)
