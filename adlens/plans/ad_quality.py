@@ -95,9 +95,8 @@ def quality_report(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         )
     )
     repeated = (
-        raw.groupBy(*AD_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows"))
+        duplicate_rows(raw)
+        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows"))
         .select(F.lit("repeated_row").alias("check"), F.col("rows").cast("bigint"))
     )
     return singles.unionByName(repeated)
@@ -197,3 +196,27 @@ SELECT lag_days, rows, cost, rows / sum(rows) OVER () AS share FROM (
   FROM ad_rows WHERE date IS NOT NULL GROUP BY 1
 ) g
 """
+
+
+def duplicate_rows(raw: DataFrame) -> DataFrame:
+    """Rows delivered more than once, byte for byte, with their count.
+
+    Grouping on all columns treats NULL as equal to NULL and NaN as equal
+    to NaN. The partial aggregate in each task collapses local repeats
+    before the shuffle."""
+    return (
+        raw.groupBy(*AD_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+
+
+def ads_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List ad rows delivered more than once, with how often each appears."""
+    return duplicate_rows(read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA))
+
+
+ADS_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM ad_performance
+GROUP BY ALL_COLUMNS_PLACEHOLDER HAVING count(*) >= 2
+""".replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(AD_COLUMNS))

@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (Q.ads_quality_report_job, Q.ADS_QUALITY_REPORT_SQL),
     (Q.ads_date_quarantine_job, Q.ADS_DATE_QUARANTINE_SQL),
+    (Q.ads_duplicate_rows_job, Q.ADS_DUPLICATE_ROWS_SQL),
     (Q.delivery_lag_profile_job, Q.DELIVERY_LAG_PROFILE_SQL),
     (B.engagement_campaign_rollup_job, B.ENGAGEMENT_CAMPAIGN_ROLLUP_SQL),
     (B.measure_cube_job, B.MEASURE_CUBE_SQL),
