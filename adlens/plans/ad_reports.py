@@ -26,6 +26,7 @@ from adlens.operators.derive import with_date, with_date_and_romi, with_romi
 from adlens.operators.filters import check_selection, filter_in
 from adlens.operators.materialize import reuse
 from adlens.operators.ordering import domain_index, natural_order_keys, with_position
+from adlens.operators.reshape import attach_total, pivot_wide
 from adlens.plans.duck_sql import AD_ROWS_CTE
 from adlens.sources.snapshots import write_snapshot
 from adlens.sources.tables import ad_rows
@@ -545,3 +546,28 @@ FROM (
   WHERE romi > 1 AND campaign_number IS NOT NULL GROUP BY 1
 ) m
 """
+
+
+def cost_matrix(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """The daily cost matrix: one row per calendar day, one column per
+    campaign label in natural order (``camp 2`` before ``camp 10``), NULL
+    where a campaign has no row that day, and a final ``Total`` column
+    that covers every row (0 on empty days)."""
+    labels = [
+        r["campaign_number"]
+        for r in with_position(
+            summary.where(F.col("campaign_number").isNotNull()).select("campaign_number").distinct(),
+            natural_order_keys("campaign_number"),
+        )
+        .orderBy("position")
+        .collect()
+    ]
+    long = summary.where(F.col("campaign_number").isNotNull()).select("date", "campaign_number", "cost_sum")
+    totals = _total_over_calendar(spark, summary)
+    wide = pivot_wide(long, "date", "campaign_number", "cost_sum", labels)
+    return attach_total(totals.select("date").join(wide, "date", "left"), totals).orderBy("date")
+
+
+def daily_cost_matrix_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The daily cost report in the dashboard's wide form."""
+    return cost_matrix(spark, summary_of(spark, tables_dir, year))
