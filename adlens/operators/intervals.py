@@ -14,20 +14,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.times import MICROS_PER_HOUR, epoch_day, hour_ceil, hour_floor
+from adlens.functions.times import MICROS_PER_HOUR, hour_ceil, hour_floor
 
 
-def peak_concurrency(sessions: DataFrame, key: str = "user_id") -> DataFrame:
+def peak_concurrency(
+    sessions: DataFrame, key: str = "user_id", bucket: dt.timedelta = dt.timedelta(days=1)
+) -> DataFrame:
     """Per ``key``: number of sessions and the most whose half-open
     intervals [created_at, expires_at) share one instant. Sessions with no
     expiry count in ``sessions`` but never overlap; touching intervals do
-    not overlap (ends sort before starts at the same instant)."""
+    not overlap (ends sort before starts at the same instant).
+
+    Events are ordered within (key, time bucket) windows and the bucket
+    totals are chained per key afterwards; a narrower ``bucket`` spreads a
+    busy key over more, smaller window partitions."""
     counts = sessions.groupBy(key).agg(F.count(F.lit(1)).alias("sessions"))
     bounded = sessions.where(F.col("expires_at").isNotNull() & F.col("created_at").isNotNull())
     events = bounded.select(
         key, F.col("created_at").alias("at"), F.lit(1).alias("delta")
     ).unionByName(bounded.select(key, F.col("expires_at").alias("at"), F.lit(-1).alias("delta")))
-    events = events.withColumn("day", epoch_day("at"))
+    width = int(bucket / dt.timedelta(microseconds=1))
+    micros = F.unix_micros(F.col("at"))
+    events = events.withColumn("day", ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("bigint"))
     in_day = (
         Window.partitionBy(key, "day")
         .orderBy("at", "delta")

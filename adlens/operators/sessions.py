@@ -238,6 +238,7 @@ def mark_requests_by_account(
     logins: DataFrame,
     logouts: DataFrame,
     ttl: dt.timedelta = DEFAULT_TTL,
+    slices: int = 1,
 ) -> DataFrame:
     """Validity of requests when sessions are known only by account.
 
@@ -245,15 +246,19 @@ def mark_requests_by_account(
     (ts - ttl, ts] with no logout of the account between that login and
     ``ts`` (both ends included). Only the latest login at or before
     ``ts`` matters, and it must lie within one lifetime, so time is cut
-    into buckets of one lifetime: each login and logout is copied into its
-    own bucket and the next one, and a running maximum per (account,
-    bucket) answers every request. A busy account is thus spread over
-    many small window partitions, and no login is paired with many
-    requests.
+    into buckets of ``ttl / slices``: each login and logout is copied into
+    its own bucket and the ``slices`` buckets after it, and a running
+    maximum per (account, bucket) answers every request. A busy account is
+    thus spread over many small window partitions (more slices, smaller
+    partitions, more copies of the logins and logouts), and no login is
+    paired with many requests.
     """
+    if slices < 1 or ttl_micros(ttl) % slices:
+        raise ValueError("slices must be a positive divisor of the lifetime in microseconds")
     width = ttl_micros(ttl)
+    step = width // slices
     micros = F.unix_micros(F.col("ts"))
-    bucket = ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("bigint")
+    bucket = ((micros - F.pmod(micros, F.lit(step))) / F.lit(step)).cast("bigint")
     payload = [c for c in requests.columns]
     usable = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
 
@@ -273,7 +278,7 @@ def mark_requests_by_account(
                 for c in payload
             ],
             micros.alias("_micros"),
-            F.explode(F.array(bucket, bucket + 1)).alias("_bucket"),
+            F.explode(F.sequence(bucket, bucket + F.lit(slices).cast("bigint"))).alias("_bucket"),
             (micros if which == "login" else F.lit(None).cast("bigint")).alias("_login"),
             (micros if which == "logout" else F.lit(None).cast("bigint")).alias("_logout"),
             F.lit(False).alias("_is_request"),

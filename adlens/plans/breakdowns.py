@@ -16,7 +16,7 @@ from adlens.functions.dates import DEFAULT_YEAR
 from adlens.functions.ratio import guarded_ratio
 from adlens.operators import aggregates as agg
 from adlens.operators.calendar import date_bounds, per_key_calendar
-from adlens.operators.derive import with_romi
+from adlens.operators.derive import with_date_and_romi, with_romi
 from adlens.operators.ordering import top_k
 from adlens.plans.ad_reports import summary_of
 from adlens.plans.duck_sql import AD_ROWS_CTE
@@ -247,3 +247,60 @@ SELECT campaign_number,
   count(*) AS rows
 FROM ad_rows WHERE romi IS NOT NULL AND campaign_number IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _rate(num: str, den: str) -> F.Column:
+    return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))
+
+
+def campaign_funnel(rows: DataFrame) -> DataFrame:
+    """Per month of date and campaign: the delivery funnel (displays,
+    clicks, conversions) with its rates, spend and revenue. Rates are NULL
+    when their denominator is not positive; cost per conversion keeps the
+    dashboard's guard (0 without conversions)."""
+    sums = (
+        rows.where(F.col("date").isNotNull() & F.col("campaign_number").isNotNull())
+        .groupBy(F.col("date_month").alias("month"), "campaign_number")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            agg.sum0_long("displays").alias("displays"),
+            agg.sum0_long("clicks").alias("clicks"),
+            agg.sum0_long("post_click_conversions").alias("conversions"),
+            agg.sum0_double("cost").alias("cost"),
+            agg.sum0_double("revenue").alias("revenue"),
+            agg.sum0_double("post_click_sales_amount").alias("sales_amount"),
+        )
+    )
+    return sums.select(
+        "month", "campaign_number", "rows", "displays", "clicks", "conversions", "cost", "revenue",
+        "sales_amount",
+        _rate("clicks", "displays").alias("click_through_rate"),
+        _rate("conversions", "clicks").alias("conversion_rate"),
+        _rate("cost", "clicks").alias("cost_per_click"),
+        guarded_ratio("cost", "conversions").alias("romi"),
+        (F.col("revenue") - F.col("cost")).alias("margin"),
+    )
+
+
+def campaign_funnel_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Where spend stops converting: the monthly funnel per campaign."""
+    return campaign_funnel(with_date_and_romi(ad_rows(spark, tables_dir), year))
+
+
+CAMPAIGN_FUNNEL_SQL = AD_ROWS_CTE + """
+SELECT month, campaign_number, rows, displays, clicks, conversions, cost, revenue, sales_amount,
+  CASE WHEN displays > 0 THEN clicks / displays END AS click_through_rate,
+  CASE WHEN clicks > 0 THEN conversions / clicks END AS conversion_rate,
+  CASE WHEN clicks > 0 THEN cost / clicks END AS cost_per_click,
+  CASE WHEN conversions > 0 THEN cost / conversions ELSE 0.0 END AS romi,
+  revenue - cost AS margin
+FROM (
+  SELECT monthname(date) AS month, campaign_number, count(*) AS rows,
+    CAST(coalesce(sum(displays), 0) AS BIGINT) AS displays,
+    CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks,
+    CAST(coalesce(sum(post_click_conversions), 0) AS BIGINT) AS conversions,
+    coalesce(sum(cost), 0.0) AS cost, coalesce(sum(revenue), 0.0) AS revenue,
+    coalesce(sum(post_click_sales_amount), 0.0) AS sales_amount
+  FROM ad_rows WHERE date IS NOT NULL AND campaign_number IS NOT NULL GROUP BY 1, 2
+) f
+"""

@@ -19,6 +19,7 @@ CASES = [
     (B.campaign_monthly_rank_job, B.CAMPAIGN_MONTHLY_RANK_SQL),
     (B.campaign_cumulative_cost_job, B.CAMPAIGN_CUMULATIVE_COST_SQL),
     (B.ratio_histogram_job, B.RATIO_HISTOGRAM_SQL),
+    (B.campaign_funnel_job, B.CAMPAIGN_FUNNEL_SQL),
 ]
 
 
