@@ -24,6 +24,7 @@ from adlens.functions.dates import DEFAULT_YEAR
 from adlens.operators import aggregates as agg
 from adlens.operators import sessions as S
 from adlens.operators.derive import with_date_and_romi
+from adlens.operators.materialize import reuse
 from adlens.schema import AD_COLUMNS, AD_ROW_SCHEMA, LOGIN_EVENT_SCHEMA, PAGE_REQUEST_SCHEMA
 from adlens.sources.snapshots import read_snapshot
 from adlens.sources.tables import normalise_ad_rows
@@ -125,9 +126,13 @@ def run_request_validity_stream(
 ) -> None:
     """Mark requests as they arrive against the complete session store and
     logout log (a stream-static join on session id), appending each
-    decided row to the table once."""
+    decided row to the table once.
+
+    The per-session bounds (store joined with first logouts) are
+    materialised once per run, so each micro-batch joins against a
+    checkpointed table instead of re-reading the store and the logouts."""
     requests = read_stream(spark, source, PAGE_REQUEST_SCHEMA, max_files_per_trigger)
-    bounds = S.session_bounds(sessions, logouts)
+    bounds = reuse(S.session_bounds(sessions, logouts))
     marked = S.join_sessions(requests, bounds).withColumn("is_valid", S.valid_at(F.col("ts")))
     query = (
         marked.select("request_id", "session_id", "page", "ts", "is_valid")
