@@ -220,3 +220,54 @@ ADS_DUPLICATE_ROWS_SQL = """
 SELECT *, count(*) AS copies FROM ad_performance
 GROUP BY ALL_COLUMNS_PLACEHOLDER HAVING count(*) >= 2
 """.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(AD_COLUMNS))
+
+
+# Delivery horizons, in whole days after the row's date, for restatement.
+RESTATEMENT_HORIZONS = (1, 7, 30)
+
+
+def late_cost_restatement(rows: DataFrame, horizons: tuple[int, ...] = RESTATEMENT_HORIZONS) -> DataFrame:
+    """Per (date, campaign): the cost known from rows delivered within each
+    horizon after the day, the final cost, and the share of the final cost
+    that arrived after the longest horizon. One conditional-sum
+    aggregation; no join."""
+    lag = lag_days(F.col("date"), F.col("received_at"))
+    sums = [
+        F.coalesce(F.sum(F.when(lag <= h, F.col("cost"))), F.lit(0.0)).alias(f"cost_within_{h}d")
+        for h in horizons
+    ]
+    last = f"cost_within_{max(horizons)}d"
+    return (
+        rows.where(F.col("date").isNotNull() & F.col("campaign_number").isNotNull())
+        .groupBy("date", "campaign_number")
+        .agg(*sums, sum0_double("cost").alias("final_cost"))
+        .withColumn(
+            "late_share",
+            F.when(F.col("final_cost") != 0, (F.col("final_cost") - F.col(last)) / F.col("final_cost")),
+        )
+    )
+
+
+def late_cost_restatement_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How much each day's campaign cost changed as late rows arrived."""
+    rows = ad_rows(spark, tables_dir).withColumn("date", date_from_parts("month", "day", year))
+    return late_cost_restatement(rows)
+
+
+LATE_COST_RESTATEMENT_SQL = AD_ROWS_CTE + """
+SELECT date, campaign_number, c1 AS cost_within_1d, c7 AS cost_within_7d,
+  c30 AS cost_within_30d, final_cost,
+  CASE WHEN final_cost <> 0 THEN (final_cost - c30) / final_cost END AS late_share
+FROM (
+  SELECT date, campaign_number,
+    coalesce(sum(cost) FILTER (WHERE lag <= 1), 0.0) AS c1,
+    coalesce(sum(cost) FILTER (WHERE lag <= 7), 0.0) AS c7,
+    coalesce(sum(cost) FILTER (WHERE lag <= 30), 0.0) AS c30,
+    coalesce(sum(cost), 0.0) AS final_cost
+  FROM (
+    SELECT *, floor((epoch_us(received_at) - epoch_us(CAST(date AS TIMESTAMP))) / 86400000000.0)
+      AS lag
+    FROM ad_rows WHERE date IS NOT NULL AND campaign_number IS NOT NULL
+  ) r GROUP BY 1, 2
+) g
+"""

@@ -304,3 +304,49 @@ FROM (
   FROM ad_rows WHERE date IS NOT NULL AND campaign_number IS NOT NULL GROUP BY 1, 2
 ) f
 """
+
+
+def placement_month_over_month(rows: DataFrame) -> DataFrame:
+    """Per placement and month of date: cost, conversions, cost per
+    conversion, and the change of cost and of cost per conversion from the
+    placement's previous month with rows. The window runs per placement
+    over at most one row per month."""
+    monthly = (
+        rows.where(F.col("date").isNotNull() & F.col("placement").isNotNull())
+        .groupBy("placement", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            agg.sum0_double("cost").alias("cost"),
+            agg.sum0_long("post_click_conversions").alias("conversions"),
+        )
+        .withColumn("romi", guarded_ratio("cost", "conversions"))
+    )
+    w = Window.partitionBy("placement").orderBy("month_start")
+    return monthly.select(
+        "placement",
+        "month_start",
+        "cost",
+        "conversions",
+        "romi",
+        (F.col("cost") - F.lag("cost").over(w)).alias("cost_change"),
+        (F.col("romi") - F.lag("romi").over(w)).alias("romi_change"),
+    )
+
+
+def placement_month_over_month_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Placements whose cost or cost per conversion moved month to month."""
+    return placement_month_over_month(with_date_and_romi(ad_rows(spark, tables_dir), year))
+
+
+PLACEMENT_MONTH_OVER_MONTH_SQL = AD_ROWS_CTE + """
+SELECT placement, month_start, cost, conversions, romi,
+  cost - lag(cost) OVER w AS cost_change, romi - lag(romi) OVER w AS romi_change
+FROM (
+  SELECT placement, CAST(date_trunc('month', date) AS DATE) AS month_start,
+    coalesce(sum(cost), 0.0) AS cost,
+    CAST(coalesce(sum(post_click_conversions), 0) AS BIGINT) AS conversions,
+    CASE WHEN coalesce(sum(post_click_conversions), 0) > 0
+         THEN coalesce(sum(cost), 0.0) / sum(post_click_conversions) ELSE 0.0 END AS romi
+  FROM ad_rows WHERE date IS NOT NULL AND placement IS NOT NULL GROUP BY 1, 2
+) m
+WINDOW w AS (PARTITION BY placement ORDER BY month_start)
+"""

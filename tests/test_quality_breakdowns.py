@@ -20,6 +20,8 @@ CASES = [
     (B.campaign_cumulative_cost_job, B.CAMPAIGN_CUMULATIVE_COST_SQL),
     (B.ratio_histogram_job, B.RATIO_HISTOGRAM_SQL),
     (B.campaign_funnel_job, B.CAMPAIGN_FUNNEL_SQL),
+    (B.placement_month_over_month_job, B.PLACEMENT_MONTH_OVER_MONTH_SQL),
+    (Q.late_cost_restatement_job, Q.LATE_COST_RESTATEMENT_SQL),
 ]
 
 
