@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from adlens.config import new_run_dir
 from adlens.functions.dates import DEFAULT_YEAR
@@ -100,19 +101,21 @@ FROM ad_rows WHERE date IS NOT NULL
 """
 
 
-def append_deliveries(
+def start_deliveries(
     spark: SparkSession,
     landing: str,
     table_dir: str,
     checkpoint_dir: str,
     year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """One incremental run: classify every delivery file that arrived in
-    ``landing`` since the last committed run and append it to the load
-    table (clean and quarantine partitions), then stop."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start classifying delivery files from ``landing`` into the load
+    table (clean and quarantine partitions) and return the running query.
+    The file sink commits each batch's files once; the checkpoint records
+    which delivery files are done."""
     raw = read_stream(spark, landing, AD_ROW_SCHEMA, max_files_per_trigger).select(*AD_COLUMNS)
-    query = (
+    return (
         classify(raw, year)
         .select(*CLEAN_COLUMNS, "reason", "status")
         .writeStream.format("parquet")
@@ -120,10 +123,24 @@ def append_deliveries(
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def append_deliveries(
+    spark: SparkSession,
+    landing: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    year: int = DEFAULT_YEAR,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """One incremental run: classify every delivery file that arrived in
+    ``landing`` since the last committed run, append it, then stop."""
+    start_deliveries(
+        spark, landing, table_dir, checkpoint_dir, year, max_files_per_trigger
+    ).awaitTermination()
 
 
 def ads_incremental_append_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

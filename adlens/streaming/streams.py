@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from adlens.functions.dates import DEFAULT_YEAR
@@ -85,7 +86,7 @@ def monthly_usage_from_state(state: DataFrame) -> DataFrame:
     return agg.monthly_usage(daily).select("month", "campaign_number", "usage_count", "avg_romi")
 
 
-def run_ad_stream(
+def start_ad_stream(
     spark: SparkSession,
     source: str,
     table_dir: str,
@@ -93,26 +94,45 @@ def run_ad_stream(
     shape=daily_metrics,
     year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Process every ad file available under ``source`` and stop.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the ad stream and return the running query.
 
     Each micro-batch's complete state is reshaped by ``shape`` and written
-    as a new version of the table at ``table_dir``. Rerunning with the
-    same checkpoint picks up only files that arrived since."""
+    as a new version of the table at ``table_dir``. ``trigger`` takes the
+    keyword form of ``DataStreamWriter.trigger`` (default: process what is
+    available now, then stop). A restart with the same checkpoint resumes
+    after the last committed batch."""
     ads = read_stream(spark, source, AD_ROW_SCHEMA, max_files_per_trigger).select(*AD_COLUMNS)
     state = daily_state(ads, year)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         _write_state_version(shape(batch), batch_id, table_dir)
 
-    query = (
+    return (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(emit)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def run_ad_stream(
+    spark: SparkSession,
+    source: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    shape=daily_metrics,
+    year: int = DEFAULT_YEAR,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Process every ad file available under ``source`` and stop.
+    Rerunning with the same checkpoint picks up only files that arrived
+    since."""
+    start_ad_stream(
+        spark, source, table_dir, checkpoint_dir, shape, year, max_files_per_trigger
+    ).awaitTermination()
 
 
 def run_request_validity_stream(

@@ -106,3 +106,44 @@ def test_login_stream_issues_each_session_once(spark, odd_dir):
     got = spark.read.parquet(f"{work}/store")
     want = S.issue_sessions(read_table(spark, odd_dir, "login_events"))
     _same(got.select(*want.columns), want)
+
+
+def _stop_after(query, batches: int, timeout_s: float = 120.0) -> None:
+    import time
+
+    deadline = time.time() + timeout_s
+    while time.time() < deadline:
+        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+        if len(done) >= batches:
+            break
+        time.sleep(0.2)
+    query.stop()
+
+
+def test_ad_stream_stopped_mid_run_resumes_exactly(spark, small_dir):
+    files = split_table(table_path(small_dir, "ad_performance"), 6, seed=11)
+    work = tempfile.mkdtemp(prefix="adlens-stream-")
+    landing, table, ckpt = f"{work}/landing", f"{work}/table", f"{work}/ckpt"
+    deliver(files, landing)
+    q = streams.start_ad_stream(
+        spark, landing, table, ckpt, streams.monthly_usage_from_state,
+        max_files_per_trigger=1, trigger={"processingTime": "0 seconds"},
+    )
+    _stop_after(q, 2)
+    streams.run_ad_stream(spark, landing, table, ckpt, streams.monthly_usage_from_state, max_files_per_trigger=1)
+    _same(streams.read_table_version(spark, table), R.monthly_usage_report_job(spark, small_dir))
+
+
+def test_incremental_append_stopped_mid_run_neither_loses_nor_repeats(spark, small_dir):
+    from adlens.plans import load
+
+    files = split_table(table_path(small_dir, "ad_performance"), 6, seed=13)
+    work = tempfile.mkdtemp(prefix="adlens-load-")
+    landing, table, ckpt = f"{work}/landing", f"{work}/load", f"{work}/ckpt"
+    deliver(files, landing)
+    q = load.start_deliveries(
+        spark, landing, table, ckpt, max_files_per_trigger=1, trigger={"processingTime": "0 seconds"}
+    )
+    _stop_after(q, 2)
+    load.append_deliveries(spark, landing, table, ckpt, max_files_per_trigger=1)
+    _same(load.clean_rows(spark, table), load.ads_load_clean_job(spark, small_dir))
