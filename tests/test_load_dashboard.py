@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adlens.plans import dashboard, load
 from adlens.plans.ad_quality import ADS_DATE_QUARANTINE_SQL
 from adlens.schema import AD_ROW_SCHEMA
+from adlens.sources.snapshots import latest_snapshot
 from adlens.sources.tables import MissingColumnsError, read_table
 from tests.oracle import assert_same, duck
 
@@ -59,8 +60,12 @@ def test_dashboard_refresh_writes_every_report(spark, data_root, tmp_path):
     tiny = os.path.join(data_root, "sf0.001")
     out = str(tmp_path / "dash")
     manifest = {r["report"]: r["row_count"] for r in dashboard.refresh_dashboard(spark, tiny, out).collect()}
-    assert set(manifest) == set(dashboard.REPORTS)
-    for name, job in dashboard.REPORTS.items():
-        if name != "top_features":
-            assert manifest[name] == job(spark, tiny).count()
+    assert set(manifest) == set(dashboard.REPORT_NAMES)
+    for name, job in dashboard.EQUIVALENT_JOBS.items():
+        if name == "top_features":
+            continue
+        assert manifest[name] == job(spark, tiny).count()
+        written = spark.read.parquet(latest_snapshot(spark, os.path.join(out, name)))
+        want = job(spark, tiny)
+        assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
     assert manifest["top_features"] == 10
