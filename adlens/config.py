@@ -9,7 +9,6 @@ use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,29 +56,28 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and
-    the session runs in local mode, a new private folder is created and
-    registered; on a cluster an unset value is an error, since a
-    machine-local folder would not survive the loss of that machine.
+    Reads ``spark.checkpoint.dir`` from the session and registers it for
+    ``DataFrame.checkpoint``. When it is unset and the session runs in
+    local mode, a new private folder is created and registered once; on a
+    cluster an unset value is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster"
-        )
-    folder = tempfile.mkdtemp(prefix="adlens-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name under the shared folder for one run of one job.
+    Nothing is created here; Spark's writers create what they write."""
+    return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
