@@ -128,3 +128,17 @@ def test_forest_fit_report(spark, tiny_dir, tmp_path):
     assert math.isfinite(r["training_mse"]) and r["training_mse"] <= var
     names = spark.read.parquet(str(tmp_path / "model" / "feature_names"))
     assert names.count() == r["features"]
+
+
+def test_forest_beats_the_mean_on_held_out_rows(spark, small_dir):
+    rows = M.ad_rows(spark, small_dir)
+    train, test = rows.randomSplit([0.8, 0.2], seed=5)
+    fit = FR.fit_forest(train, settings=FR.ForestSettings(trees=20, max_depth=6))
+    numeric, _ = FR.feature_columns()
+    scored = fit.model.transform(FR.training_rows(test, numeric))
+    mean_label = FR.training_rows(train, numeric).agg(F.avg(FR.LABEL)).first()[0]
+    errors = scored.agg(
+        F.avg(F.pow(F.col("prediction") - F.col(FR.LABEL), 2)).alias("model"),
+        F.avg(F.pow(F.lit(mean_label) - F.col(FR.LABEL), 2)).alias("baseline"),
+    ).first()
+    assert errors["model"] < 0.5 * errors["baseline"]
