@@ -79,27 +79,31 @@ def row_checks(raw: DataFrame, year: int = DEFAULT_YEAR) -> dict[str, Column]:
 
 
 def quality_report(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """One row per check with the number of rows failing it (0 when none)."""
-    checks = row_checks(raw, year)
-    counts = raw.agg(
-        *[F.count(F.when(test, F.lit(1))).alias(name) for name, test in checks.items()]
+    """One row per check with the number of rows failing it (0 when none).
+
+    One pass: the rows are grouped on all columns (which the repeated-row
+    check needs anyway; partial aggregation collapses local copies before
+    the shuffle), and every per-row check is then counted on the distinct
+    rows, weighted by their number of copies."""
+    copies = duplicate_counts(raw)
+    checks = row_checks(copies, year)
+    counts = copies.agg(
+        *[
+            F.coalesce(F.sum(F.when(test, F.col("copies"))), F.lit(0)).alias(name)
+            for name, test in checks.items()
+        ],
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row"),
     )
-    singles = counts.select(
+    return counts.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(name).alias("check"), F.col(name).alias("rows"))
-                    for name in checks
+                    F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("rows"))
+                    for name in QUALITY_CHECKS
                 ]
             )
         )
     )
-    repeated = (
-        duplicate_rows(raw)
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit("repeated_row").alias("check"), F.col("rows").cast("bigint"))
-    )
-    return singles.unionByName(repeated)
 
 
 def ads_quality_report_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -198,17 +202,18 @@ SELECT lag_days, rows, cost, rows / sum(rows) OVER () AS share FROM (
 """
 
 
-def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows delivered more than once, byte for byte, with their count.
+def duplicate_counts(raw: DataFrame) -> DataFrame:
+    """Each distinct row with ``copies``, its number of occurrences.
 
     Grouping on all columns treats NULL as equal to NULL and NaN as equal
     to NaN. The partial aggregate in each task collapses local repeats
     before the shuffle."""
-    return (
-        raw.groupBy(*AD_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return raw.groupBy(*AD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def duplicate_rows(raw: DataFrame) -> DataFrame:
+    """Rows delivered more than once, byte for byte, with their count."""
+    return duplicate_counts(raw).where(F.col("copies") >= 2)
 
 
 def ads_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
