@@ -32,36 +32,72 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
+# Candidate types for inference, narrowest first.
+INFERRED_TYPES = [T.LongType(), T.DoubleType(), T.TimestampType()]
+
+
+def _read_text(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    text = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("enforceSchema", "false")
+        .schema(text_schema)
+        .csv(path)
+    )
+    return text.select(*[F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c) for c in header])
+
+
+def infer_types(text: DataFrame) -> T.StructType:
+    """The narrowest of BIGINT, DOUBLE and TIMESTAMP that every non-missing
+    value of a column converts to, else STRING.
+
+    One aggregation pass counts, per column and candidate type, the values
+    that do not convert; the missing-value tokens are already NULL, so a
+    numeric column with ``NA`` entries stays numeric."""
+    checks = [
+        F.count(F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), F.lit(1))).alias(
+            f"{i}:{j}"
+        )
+        for i, c in enumerate(text.columns)
+        for j, t in enumerate(INFERRED_TYPES)
+    ]
+    misses = text.agg(*checks).first()
+    fields = []
+    for i, c in enumerate(text.columns):
+        chosen = next(
+            (t for j, t in enumerate(INFERRED_TYPES) if misses[f"{i}:{j}"] == 0),
+            T.StringType(),
+        )
+        fields.append(T.StructField(c, chosen))
+    return T.StructType(fields)
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     required: list[str] | None = None,
 ) -> DataFrame:
-    """Read header CSV files under ``path`` with a declared schema.
+    """Read header CSV files under ``path``.
 
-    Columns are matched by header name, so their order in the file does
-    not matter. A header lacking a required column (default: every
-    declared column) raises ``MissingColumnsError``. The tokens in
-    ``MISSING_TOKENS`` and empty fields become NULL; all other text keeps
-    its case and spaces exactly.
+    With a declared ``schema`` (the default use), columns are matched by
+    header name, so their order in the file does not matter, and a header
+    lacking a required column (default: every declared column) raises
+    ``MissingColumnsError``. Without one, column types are inferred from
+    the data by ``infer_types``. The tokens in ``MISSING_TOKENS`` and empty
+    fields become NULL; all other text keeps its case and spaces exactly.
     """
     header = _header(spark, path)
+    text = _read_text(spark, path, header)
+    if schema is None:
+        schema = infer_types(text)
     require_columns(header, required or schema.fieldNames(), path)
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    text = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .schema(text_schema)
-        .csv(path)
-    )
     cols = []
     for field in schema.fields:
         if field.name not in header:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        raw = F.col(field.name)
-        value = F.when(~raw.isin(MISSING_TOKENS), raw)
+        value = F.col(field.name)
         if not isinstance(field.dataType, T.StringType):
             value = value.cast(field.dataType)
         cols.append(value.alias(field.name))

@@ -86,3 +86,21 @@ def test_read_table_requires_declared_columns(spark, tmp_path):
     )
     with pytest.raises(MissingColumnsError):
         read_table(spark, str(folder), "app_users")
+
+
+def test_csv_type_inference_ignores_missing_tokens(spark, tmp_path):
+    path = tmp_path / "in"
+    path.mkdir()
+    # Made-up file for the test: numbers with missing-value tokens mixed in.
+    (path / "a.csv").write_text(
+        "month,day,cost,label,at\nApril,1,1.5,camp 1,2024-04-01T00:00:00Z\n"
+        "NA,NA,NaN,null,\nMay,2,2,x,2024-05-01T10:00:00Z\n"
+    )
+    df = scan_csv(spark, str(path))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    assert types == {
+        "month": T.StringType(), "day": T.LongType(), "cost": T.DoubleType(),
+        "label": T.StringType(), "at": T.TimestampType(),
+    }
+    rows = sorted(df.collect(), key=lambda r: r["day"] or 0)
+    assert rows[0]["month"] is None and rows[0]["cost"] is None and rows[2]["cost"] == 2.0
