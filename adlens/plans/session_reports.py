@@ -21,7 +21,7 @@ from adlens.operators import intervals
 from adlens.operators import sessions as S
 from adlens.schema import SESSION_COLUMNS
 from adlens.sources.snapshots import write_snapshot
-from adlens.sources.tables import read_table
+from adlens.sources.tables import append_table, read_table
 
 DEFAULT_AS_OF = dt.datetime(2024, 5, 15, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -47,7 +47,7 @@ def session_issue_job(
     issued = S.issue_sessions(logins, ttl)
     store = store_dir or f"{new_run_dir(spark, 'session_issue')}/session_store"
     run = uuid.uuid4().hex
-    issued.withColumn("issue_run", F.lit(run)).write.mode("append").partitionBy("issue_run").parquet(store)
+    append_table(issued.withColumn("issue_run", F.lit(run)), store, partition_by=["issue_run"])
     return (
         spark.read.parquet(store)
         .where(F.col("issue_run") == run)

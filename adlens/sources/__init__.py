@@ -3,6 +3,7 @@
 from adlens.sources.tables import (
     MissingColumnsError,
     ad_rows,
+    append_table,
     normalise_ad_rows,
     read_table,
     require_columns,
@@ -12,6 +13,7 @@ from adlens.sources.tables import (
 __all__ = [
     "MissingColumnsError",
     "ad_rows",
+    "append_table",
     "normalise_ad_rows",
     "read_table",
     "require_columns",

@@ -56,3 +56,15 @@ def ad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered ad report rows, NaN normalised to NULL, repeats kept."""
     raw = read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA)
     return normalise_ad_rows(raw).select(*AD_COLUMNS)
+
+
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to a Parquet table in bulk (one file set per task).
+
+    Appends never touch existing files; each task's files are committed
+    by Spark's output committer, so a failed append leaves no partial
+    files in the table."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
