@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.times import MICROS_PER_HOUR, hour_ceil, hour_floor
+from adlens.functions.times import hour_ceil, hour_floor
 
 
 def peak_concurrency(
@@ -72,16 +72,11 @@ def hourly_live(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     not the number of sessions.
     """
     bounded = sessions.where(F.col("expires_at").isNotNull() & F.col("created_at").isNotNull())
-    row = bounded.agg(
-        F.min(hour_floor("created_at")).alias("lo"), F.max(hour_floor("expires_at")).alias("hi")
-    ).first()
-    if row is None or row["lo"] is None:
-        return spark.createDataFrame([], "hour_start timestamp, live_sessions bigint")
-    lo, hi = row["lo"], row["hi"]
-    hours = int((hi - lo) / dt.timedelta(hours=1))
-    lo_micros = F.unix_micros(F.lit(lo))
-    grid = spark.range(0, hours + 1).select(
-        F.timestamp_micros(lo_micros + F.col("id") * F.lit(MICROS_PER_HOUR)).alias("hour_start")
+    bounds = bounded.agg(
+        F.min(hour_floor("created_at")).alias("_lo"), F.max(hour_floor("expires_at")).alias("_hi")
+    )
+    grid = bounds.select(
+        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     deltas = (
         bounded.select(hour_ceil("created_at").alias("hour_start"), F.lit(1).alias("delta"))
@@ -89,8 +84,9 @@ def hourly_live(spark: SparkSession, sessions: DataFrame) -> DataFrame:
         .groupBy("hour_start")
         .agg(F.sum("delta").alias("delta"))
     )
-    # The grid has one row per hour of the span; its running sum is a
-    # small single-partition window.
+    # The grid (generated from a one-row aggregate, no driver round trip)
+    # has one row per hour of the span; its running sum is a small
+    # single-partition window.
     running = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         grid.join(deltas, "hour_start", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adlens.functions.dates import DEFAULT_YEAR, month_anchor
 from adlens.functions.labels import label_number
 from adlens.operators import aggregates as agg
-from adlens.operators.calendar import calendar, date_bounds, empty_dates, per_key_calendar
+from adlens.operators.calendar import calendar_of, per_key_calendar, span
 from adlens.operators.derive import with_date, with_date_and_romi, with_romi
 from adlens.operators.filters import check_selection, filter_in
 from adlens.operators.materialize import reuse
@@ -90,12 +90,9 @@ GROUP BY date, campaign_number
 
 
 def _total_over_calendar(spark: SparkSession, summary: DataFrame) -> DataFrame:
-    bounds = date_bounds(summary)
-    if bounds is None:
-        return empty_dates(spark).withColumn("total", F.lit(None).cast("double"))
     totals = agg.daily_total(summary)
     return (
-        calendar(spark, *bounds)
+        calendar_of(summary)
         .join(totals, "date", "left")
         .select("date", F.coalesce("total", F.lit(0.0)).alias("total"))
     )
@@ -316,13 +313,10 @@ def campaign_daily_series_job(
     """One campaign's cost on every day of the whole table's calendar:
     NULL on days it has no row, 0 when its rows there lack costs."""
     summary = summary_of(spark, tables_dir, year)
-    bounds = date_bounds(summary)
-    if bounds is None:
-        return empty_dates(spark).withColumn("cost", F.lit(None).cast("double"))
     own = summary.where(F.col("campaign_number") == F.lit(campaign)).select(
         "date", F.col("cost_sum").alias("cost")
     )
-    return calendar(spark, *bounds).join(own, "date", "left")
+    return calendar_of(summary).join(own, "date", "left")
 
 
 CAMPAIGN_DAILY_SERIES_SQL = AD_ROWS_CTE + CALENDAR_CTE + """
@@ -338,12 +332,9 @@ def campaign_missing_days_job(spark: SparkSession, tables_dir: str, year: int =
     """(campaign, date) pairs inside the table's date span on which the
     campaign has no dated row."""
     summary = summary_of(spark, tables_dir, year)
-    bounds = date_bounds(summary)
-    if bounds is None:
-        return spark.createDataFrame([], "campaign_number string, date date")
     seen = summary.where(F.col("campaign_number").isNotNull()).select("campaign_number", "date")
     campaigns = seen.select("campaign_number").distinct()
-    full = per_key_calendar(campaigns, bounds[0], bounds[1])
+    full = per_key_calendar(campaigns, *span(summary))
     return full.join(seen, ["campaign_number", "date"], "left_anti")
 
 
@@ -362,10 +353,7 @@ WHERE NOT EXISTS (
 def calendar_empty_days_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Days inside the table's date span on which no dated row falls."""
     summary = summary_of(spark, tables_dir, year)
-    bounds = date_bounds(summary)
-    if bounds is None:
-        return empty_dates(spark)
-    return calendar(spark, *bounds).join(summary.select("date"), "date", "left_anti")
+    return calendar_of(summary).join(summary.select("date"), "date", "left_anti")
 
 
 CALENDAR_EMPTY_DAYS_SQL = AD_ROWS_CTE + CALENDAR_CTE + """
@@ -384,14 +372,10 @@ def cost_report(spark: SparkSession, summary: DataFrame, series: Sequence[str] |
     the total and the calendar always cover every row.
     """
     series = check_selection(series, "series selection")
-    schema = "date date, series string, metric string, value double"
-    bounds = date_bounds(summary)
-    if bounds is None:
-        return spark.createDataFrame([], schema)
     by_campaign = summary.where(F.col("campaign_number").isNotNull())
     campaigns = by_campaign.select("campaign_number").distinct()
     campaign_cost = (
-        per_key_calendar(campaigns, bounds[0], bounds[1])
+        per_key_calendar(campaigns, *span(summary))
         .join(by_campaign.select("date", "campaign_number", "cost_sum"), ["date", "campaign_number"], "left")
         .select(
             "date",

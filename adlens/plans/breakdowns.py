@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions.dates import DEFAULT_YEAR
 from adlens.functions.ratio import guarded_ratio
 from adlens.operators import aggregates as agg
-from adlens.operators.calendar import date_bounds, per_key_calendar
+from adlens.operators.calendar import per_key_calendar, span
 from adlens.operators.derive import with_date_and_romi, with_romi
 from adlens.operators.ordering import top_k
 from adlens.plans.ad_reports import summary_of
@@ -173,15 +173,11 @@ def campaign_cumulative_cost_job(spark: SparkSession, tables_dir: str, year: int
     summary, so each window partition holds at most one row per day of
     the span, however many fact rows a hot campaign has."""
     summary = summary_of(spark, tables_dir, year)
-    bounds = date_bounds(summary)
-    schema = "campaign_number string, date date, day_cost double, cumulative_cost double"
-    if bounds is None:
-        return spark.createDataFrame([], schema)
     daily = summary.where(F.col("campaign_number").isNotNull()).select(
         "campaign_number", "date", F.col("cost_sum").alias("cost")
     )
     starts = daily.groupBy("campaign_number").agg(F.min("date").alias("first_date"))
-    days = per_key_calendar(starts, F.col("first_date"), bounds[1]).drop("first_date")
+    days = per_key_calendar(starts, F.col("first_date"), span(summary)[1]).drop("first_date")
     filled = days.join(daily, ["campaign_number", "date"], "left").withColumn(
         "day_cost", F.coalesce("cost", F.lit(0.0))
     )
