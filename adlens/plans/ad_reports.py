@@ -89,7 +89,7 @@ GROUP BY date, campaign_number
 """
 
 
-def _total_over_calendar(spark: SparkSession, summary: DataFrame) -> DataFrame:
+def _total_over_calendar(summary: DataFrame) -> DataFrame:
     totals = agg.daily_total(summary)
     return (
         calendar_of(summary)
@@ -101,7 +101,7 @@ def _total_over_calendar(spark: SparkSession, summary: DataFrame) -> DataFrame:
 def daily_total_cost_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Total cost per day over all rows, every day of the span present
     (0 on days without rows)."""
-    return _total_over_calendar(spark, summary_of(spark, tables_dir, year))
+    return _total_over_calendar(summary_of(spark, tables_dir, year))
 
 
 CALENDAR_CTE = """
@@ -384,7 +384,7 @@ def cost_report(spark: SparkSession, summary: DataFrame, series: Sequence[str] |
             F.col("cost_sum").alias("value"),
         )
     )
-    total_cost = _total_over_calendar(spark, summary).select(
+    total_cost = _total_over_calendar(summary).select(
         "date", F.lit(TOTAL_SERIES).alias("series"), F.lit("cost").alias("metric"),
         F.col("total").alias("value"),
     )
@@ -547,7 +547,7 @@ def cost_matrix(spark: SparkSession, summary: DataFrame) -> DataFrame:
         .collect()
     ]
     long = summary.where(F.col("campaign_number").isNotNull()).select("date", "campaign_number", "cost_sum")
-    totals = _total_over_calendar(spark, summary)
+    totals = _total_over_calendar(summary)
     wide = pivot_wide(long, "date", "campaign_number", "cost_sum", labels)
     return attach_total(totals.select("date").join(wide, "date", "left"), totals).orderBy("date")
 
