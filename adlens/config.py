@@ -28,7 +28,8 @@ def build_session(
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     run time; the session zone is pinned to UTC because all timestamps in
     the tables are UTC instants; streaming state lives in RocksDB, so it
-    is bounded by disk rather than executor heap.
+    is bounded by disk rather than executor heap; checkpoint files of
+    intermediate results are removed by Spark once no longer referenced.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -41,6 +42,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
