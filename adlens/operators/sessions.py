@@ -8,9 +8,8 @@ browser at a time; here they are joins and aggregates over logs.
 
 Every join below is an equi-join on a key that is unique on one side
 (session id, or a per-account pre-aggregate), so no key ever pairs many
-rows with many rows. Rows with a NULL key are split off before a join:
-they can never match, and sending them through the shuffle would pile
-them into a single task.
+rows with many rows. Rows with a NULL key can never match; they are
+salted or split off so that they do not pile into a single task.
 """
 
 from __future__ import annotations
@@ -130,14 +129,15 @@ def rejection_reason(ts: Column) -> Column:
 def join_sessions(requests: DataFrame, bounds: DataFrame) -> DataFrame:
     """Left-join requests to their session's bounds on ``session_id``.
 
-    Requests without an id skip the shuffle and come back with NULL
-    session columns."""
-    extra = [c for c in bounds.columns if c != "session_id"]
-    keyed = requests.where(F.col("session_id").isNotNull()).join(bounds, "session_id", "left")
-    unkeyed = requests.where(F.col("session_id").isNull()).select(
-        "*", *[F.lit(None).cast(bounds.schema[c].dataType).alias(c) for c in extra]
-    )
-    return keyed.unionByName(unkeyed)
+    A NULL id can match nothing, but hashing it would send every such
+    request to one task. It is replaced in the join key by a salt derived
+    from the row (a hash behind a NUL character, which no session id
+    carries), so those requests spread over all tasks, still in one scan
+    and one shuffle, and come back with NULL session columns."""
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*requests.columns).cast("string"))
+    keyed = requests.withColumn("_join_key", F.coalesce(F.col("session_id"), salt))
+    right = bounds.where(F.col("session_id").isNotNull()).withColumnRenamed("session_id", "_join_key")
+    return keyed.join(right, "_join_key", "left").drop("_join_key")
 
 
 def mark_requests(requests: DataFrame, sessions: DataFrame, logouts: DataFrame) -> DataFrame:
