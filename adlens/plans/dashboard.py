@@ -7,7 +7,9 @@ report and the usage report derive from it, while the row-level reports
 the forest) read the staged copy, each only the columns it needs. Each
 report is written as a new snapshot of its table, visible only once
 completely written, so a failed refresh leaves the previous version in
-view. The result is a manifest with the row count of each written table.
+view. The staged copy, which this run made, is removed once every table
+is written. The result is a manifest with the row count of each written
+table.
 """
 
 from __future__ import annotations
@@ -58,7 +60,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     """Build and write every dashboard table under ``out_dir`` from a
     single read of ``ad_performance``; returns (report, row_count)."""
     root = out_dir.rstrip("/")
-    staging = f"{root}/_staging/run-{uuid.uuid4().hex[:12]}/ad_performance"
+    staging_run = f"{root}/_staging/run-{uuid.uuid4().hex[:12]}"
+    staging = f"{staging_run}/ad_performance"
     read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA).write.mode(
         "errorifexists"
     ).parquet(staging)
@@ -68,9 +71,18 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     for name in REPORT_NAMES:
         path = write_snapshot(builders[name](), f"{root}/{name}")
         manifest.append((name, spark.read.parquet(path).count()))
+    _remove_own_folder(spark, staging_run)
     return spark.createDataFrame(manifest, "report string, row_count bigint")
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete the staging folder this run created, once every table that
+    reads it has been written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh all dashboard tables into a fresh folder under the shared
     folder and return the manifest."""

@@ -69,3 +69,12 @@ def test_dashboard_refresh_writes_every_report(spark, data_root, tmp_path):
         want = job(spark, tiny)
         assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
     assert manifest["top_features"] == 10
+
+
+def test_dashboard_refresh_removes_only_its_staging(spark, data_root, tmp_path):
+    tiny = os.path.join(data_root, "sf0.001")
+    out = tmp_path / "dash"
+    dashboard.refresh_dashboard(spark, tiny, str(out))
+    assert not any((out / "_staging").iterdir())
+    assert all((out / name).is_dir() for name in dashboard.REPORT_NAMES)
+    assert os.path.exists(os.path.join(tiny, "ad_performance.parquet"))
