@@ -16,8 +16,13 @@ Layout:
                 sketches, the forest model).
     plans/      The named jobs: each takes (spark, tables_dir) and returns
                 a DataFrame.
+    reports     The six dashboard reports as DataFrame -> DataFrame
+                functions, for ad rows from any source.
     streaming/  Incremental versions of the daily metrics, request
                 validity and session issue jobs.
+
+``python -m adlens JOB TABLES_DIR OUT_DIR`` runs one job and writes its
+result as Parquet.
 """
 
 __all__ = ["__version__"]
