@@ -9,7 +9,7 @@ report is written as a new snapshot of its table, visible only once
 completely written, so a failed refresh leaves the previous version in
 view. The staged copy, which this run made, is removed once every table
 is written. The result is a manifest with the row count of each written
-table.
+table, also written as the ``_manifest`` table.
 """
 
 from __future__ import annotations
@@ -72,7 +72,9 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
         path = write_snapshot(builders[name](), f"{root}/{name}")
         manifest.append((name, spark.read.parquet(path).count()))
     _remove_own_folder(spark, staging_run)
-    return spark.createDataFrame(manifest, "report string, row_count bigint")
+    result = spark.createDataFrame(manifest, "report string, row_count bigint")
+    write_snapshot(result.coalesce(1), f"{root}/_manifest")
+    return result
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -76,5 +76,6 @@ def test_dashboard_refresh_removes_only_its_staging(spark, data_root, tmp_path):
     out = tmp_path / "dash"
     dashboard.refresh_dashboard(spark, tiny, str(out))
     assert not any((out / "_staging").iterdir())
+    assert spark.read.parquet(latest_snapshot(spark, str(out / "_manifest"))).count() == len(dashboard.REPORT_NAMES)
     assert all((out / name).is_dir() for name in dashboard.REPORT_NAMES)
     assert os.path.exists(os.path.join(tiny, "ad_performance.parquet"))
