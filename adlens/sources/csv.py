@@ -86,6 +86,8 @@ def scan_csv(
     ``MissingColumnsError``. Without one, column types are inferred from
     the data by ``infer_types``. The tokens in ``MISSING_TOKENS`` and empty
     fields become NULL; all other text keeps its case and spaces exactly.
+    Quoted fields may span lines, so each file is read by one task: large
+    inputs should arrive as many files rather than a few big ones.
     """
     header = _header(spark, path)
     text = _read_text(spark, path, header)
