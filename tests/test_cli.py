@@ -13,3 +13,13 @@ def test_cli_runs_a_job(spark, small_dir, tmp_path):
     written = spark.read.parquet(out)
     want = ad_reports.monthly_pooled_ratio_job(spark, small_dir)
     assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
+
+
+def test_cli_lists_jobs_and_rejects_unknown(capsys):
+    import pytest
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "request_validity" in listed and "dashboard_refresh" in listed
+    with pytest.raises(SystemExit):
+        main(["no_such_job", "/nowhere", "/nowhere/out"])
