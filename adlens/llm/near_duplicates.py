@@ -11,8 +11,8 @@ found. What passes is confirmed on the full sets.
 
 Copies with equal sets share one representative. In a large group of near
 copies all pairs would be quadratic in its size, so each list first links
-its members with one hub; afterwards only members of lists that still hold
-several components are paired, and only across components. No link that
+its members with one hub; afterwards members are compared only where lists
+still hold several components, and only across components. No link that
 could join two components is left out.
 """
 
@@ -33,6 +33,8 @@ SIMILAR_PERCENT = 75
 COORDINATES = 32
 #: At a similarity of 0.75, a pair has fewer collisions once in 700,000 cases.
 MIN_COLLISIONS = 12
+#: Documents on either side of a block in which large groups are compared.
+BLOCK = 128
 
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CARRIED = ["n_shingles", *_SKETCH]
@@ -98,7 +100,8 @@ def _ordered(left: str, right: str) -> list[Column]:
 
 def _prefixes(firsts: DataFrame) -> DataFrame:
     """The posting lists to merge: for each representative its rarest
-    coordinate-value pairs that another one has too."""
+    coordinate-value pairs that another one has too. ``company`` sums the
+    lengths of all its lists; it is largest in the middle of a group."""
     postings = firsts.select("rep", F.posexplode("signature").alias("coordinate", "value")).select(
         "rep", F.xxhash64("coordinate", "value").alias("key")
     )
@@ -108,8 +111,9 @@ def _prefixes(firsts: DataFrame) -> DataFrame:
         .groupBy("rep")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
         .where(F.size("keys") >= MIN_COLLISIONS)
-        .select("rep", F.explode(F.slice("keys", F.lit(1), F.size("keys") - (MIN_COLLISIONS - 1))).alias("k"))
-        .select("rep", F.col("k.key").alias("key"))
+        .withColumn("company", F.aggregate("keys", F.lit(0).cast("long"), lambda total, k: total + k["n"]))
+        .select("rep", "company", F.explode(F.slice("keys", F.lit(1), F.size("keys") - (MIN_COLLISIONS - 1))).alias("k"))
+        .select("rep", "company", F.col("k.key").alias("key"))
         .join(firsts.select("rep", *_CARRIED), "rep")
     )
 
@@ -160,6 +164,80 @@ def components(links: DataFrame) -> DataFrame:
         edges = handed.unionByName(lowest.select("u", F.col("m").alias("v"))).where("u != v").distinct()
 
 
+def _links_in_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Similar pairs of a left and a right row from different components.
+
+    Sets become rows of a 0/1 matrix over the shingles that occur twice or
+    more; one matrix product gives the size of every intersection.
+    """
+    left, right = block[block["side"] == 0], block[block["side"] == 1]
+    if left.empty or right.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    sets = shingle_sets(left["text"].tolist() + right["text"].tolist())
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    used, row = count[column] > 1, np.repeat(np.arange(len(sets)), sizes)
+    place = np.cumsum(count > 1) - 1
+    matrix = np.zeros((len(sets), int((count > 1).sum())), np.float32)
+    matrix[row[used], place[column[used]]] = 1
+    common = matrix[: len(left)] @ matrix[len(left) :].T
+    union = sizes[: len(left), None] + sizes[None, len(left) :] - common
+    apart = left["root"].to_numpy()[:, None] != right["root"].to_numpy()[None, :]
+    i, j = np.nonzero((100 * common >= percent * union) & apart)
+    return pd.DataFrame({"a": left["rep"].to_numpy()[i], "b": right["rep"].to_numpy()[j]})
+
+
+def _links_across(bundles: DataFrame, links: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between different components inside the bundles.
+
+    A bundle joins the posting lists that have the same hub, so every pair
+    to be counted meets in one. Members outside a bundle's largest component
+    are compared with all its members: pair by pair in a small bundle, in
+    blocks of up to about ``2 * BLOCK`` documents in a large one, so that a
+    large group emits its links only.
+    """
+    rooted = bundles.join(links.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    sizes = (
+        rooted.groupBy("bundle", "root")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bundle")
+        .agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("members"))
+        .select("bundle", "members", F.col("most.root").alias("main"), (F.col("members") - F.col("most.n")).alias("others"))
+        .where("others > 0")
+    )
+    mixed = reuse(rooted.join(sizes, "bundle"))
+
+    few = mixed.where(F.col("members") <= BLOCK)
+    pairs = (
+        few.where("root != main")
+        .alias("x")
+        .join(few.alias("y"), "bundle")
+        .where(
+            (F.col("x.root") != F.col("y.root"))
+            & ((F.col("y.root") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
+            & _promising("x", "y", percent)
+        )
+        .select(*_ordered("x", "y"))
+        .distinct()
+    )
+
+    many = mixed.where(F.col("members") > BLOCK).join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+    row, column = (F.ceil(F.col(n) / BLOCK) for n in ("others", "members"))
+    own = F.xxhash64("rep")
+    left = many.where("root != main").select(
+        "bundle", F.pmod(own, row).alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), column - 1)).alias("j"),
+        F.lit(0).alias("side"), "rep", "root", "text",
+    )
+    right = many.select(
+        "bundle", F.explode(F.sequence(F.lit(0).cast("long"), row - 1)).alias("i"), F.pmod(own, column).alias("j"),
+        F.lit(1).alias("side"), "rep", "root", "text",
+    )
+    blocks = left.unionByName(right).groupBy("bundle", "i", "j")
+    return _confirmed(pairs, texts, percent).unionByName(
+        blocks.applyInPandas(lambda block: _links_in_block(block, percent), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` (the smallest
     doc_id linked with it over any number of steps) and ``kept``, true for
@@ -175,7 +253,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
                    .withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
     lists = reuse(_prefixes(firsts))
 
-    hubs = lists.groupBy("key").agg(F.min(F.struct("rep", *_CARRIED)).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    hubs = lists.groupBy("key").agg(F.max(F.struct("company", "rep", *_CARRIED)).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = reuse(
         lists.alias("x")
         .join(hubs.select("key", "hub.*").alias("hub"), "key")
@@ -185,30 +263,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     )
     links = components(_confirmed(stars, texts, percent))
 
-    rooted = lists.join(links.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-    main = (
-        rooted.groupBy("key", "root")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("key")
-        .agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("roots"))
-        .where("roots > 1")
-        .select("key", F.col("most.root").alias("main"))
-    )
-    mixed = reuse(rooted.join(main, "key"))
-    across = (
-        mixed.where("root != main")
-        .alias("x")
-        .join(mixed.alias("y"), "key")
-        .where(
-            (F.col("x.root") != F.col("y.root"))
-            & ((F.col("y.root") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
-            & _promising("x", "y", percent)
-        )
-        .select(*_ordered("x", "y"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(across, texts, percent)
+    bundles = lists.join(hubs.select("key", F.col("hub.rep").alias("bundle")), "key").select("bundle", "rep", *_CARRIED).distinct()
+    more = _links_across(bundles, links, texts, percent)
     groups = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     classes = sets.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
