@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import broadcast_if_small
+from adlens.operators.materialize import reuse
 from adlens.sources.tables import read_table
 
 #: Text handled in one vectorised step; a longer text is a step of its own.
@@ -43,6 +45,14 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     return df.orderBy(F.xxhash64(key), key).limit(rows)
 
 
+def sampled_texts(docs: DataFrame, rows: int) -> list[str]:
+    """Texts of at most ``rows`` documents (a NULL one as empty), by id. The
+    sample is drawn from the ids alone, so that no other text is sent anywhere."""
+    texts = id_and_text(docs)
+    ids = broadcast_if_small(reuse(bounded_sample(texts.select("doc_id"), rows).distinct()), rows)
+    return texts.join(ids, "doc_id", "left_semi").sort("doc_id", "text").toPandas()["text"].tolist()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -77,7 +77,7 @@ def labelled_pages(seed: int = 5) -> list[str]:
     pages = []
     for _ in range(PAGES):
         body = "".join(paragraph() for _ in range(random.integers(1, 12)))
-        inside = some(_INSIDE, 1)
+        inside = some(_INSIDE, 2)
         heading = f"<h1>{words(2, 10)}</h1>" if random.random() < 0.8 else ""
         text = str(random.choice(_TEXT_FRAMES)).format(LABEL, heading + (inside + body if random.random() < 0.5 else body + inside))
         pages.append(f"<html><body>{some(_BEFORE, 4)}{text}{some(_AFTER, 4)}{filled(str(random.choice(_FOOTERS)))}</body></html>")

@@ -53,7 +53,7 @@ _TAGS = {
 FEATURES = [
     "always", *dict.fromkeys(_TAGS.values()), "other", *_WORDS, *(f"inside_{k}" for k in _WORDS),
     "inside_article", "inside_nav", "inside_aside", "inside_header", "inside_footer", "inside_form", "linked", "short", "long",
-]
+]
 _PLACE = {name: i for i, name in enumerate(FEATURES)}
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm.corpus import bounded_sample, documents, id_and_text, steps
+from adlens.llm.corpus import documents, id_and_text, sampled_texts, steps
 from adlens.llm.word_hashes import Words
 
 #: Documents that the heuristics judge and the model is fitted on at most.
@@ -102,7 +102,7 @@ def fit(texts: list[str], good: np.ndarray, rounds: int = 120) -> np.ndarray:
 
 def fit_quality(docs: DataFrame) -> np.ndarray:
     """Judge and fit on at most ``TRAINING_DOCUMENTS`` documents."""
-    texts = bounded_sample(id_and_text(docs), TRAINING_DOCUMENTS).toPandas()["text"].tolist()
+    texts = sampled_texts(docs, TRAINING_DOCUMENTS)
     return fit(texts, posterior(np.array([judge(t) for t in texts])) if texts else np.zeros(0))
 
 

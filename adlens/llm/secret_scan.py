@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm.corpus import bounded_sample, documents, id_and_text
+from adlens.llm.corpus import documents, id_and_text, sampled_texts
 
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -118,8 +118,8 @@ class SecretFinder:
 def train_finder(docs: DataFrame) -> SecretFinder:
     """A finder whose ordinary identifiers come from the words of at most
     ``TRAINING_DOCUMENTS`` documents."""
-    sample = bounded_sample(id_and_text(docs), TRAINING_DOCUMENTS).selectExpr("left(text, 2000) AS text").toPandas()
-    return SecretFinder.trained(*labelled_samples(sorted({w for text in sample["text"] for w in text.split()})))
+    words = {word for text in sampled_texts(docs, TRAINING_DOCUMENTS) for word in text.split()}
+    return SecretFinder.trained(*labelled_samples(sorted(words)))
 
 
 def _listed(spans: list[Span]) -> str:

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from adlens.llm.corpus import bounded_sample, documents, id_and_text, steps
 from adlens.llm.word_hashes import Words
+from adlens.operators.joins import broadcast_if_small
+from adlens.operators.materialize import reuse
 from adlens.sources.tables import read_table
 
 #: Labelled documents of either class that the model is fitted on at most.
-TRAINING_DOCUMENTS = 1_200
+TRAINING_DOCUMENTS = 700
 TOXIC_FROM = 0.3
 
 #: Bytes of a word's beginnings; 0 stands for the whole word.
@@ -194,7 +196,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     picked = bounded_sample(known.where("toxic = 1"), TRAINING_DOCUMENTS).unionByName(
         bounded_sample(known.where("toxic = 0"), TRAINING_DOCUMENTS)
     )
-    sample = id_and_text(docs).join(picked.distinct(), "doc_id").orderBy("doc_id").toPandas()
+    picked = broadcast_if_small(reuse(picked.distinct()), 2 * TRAINING_DOCUMENTS)
+    sample = id_and_text(docs).join(picked, "doc_id").orderBy("doc_id").toPandas()
     return train(sample["text"].tolist(), sample["toxic"].to_numpy(), share)
 
 
