@@ -19,6 +19,11 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def is_numbered(label: Column | str) -> Column:
+    """Whether the second white-space token is an integer of any length."""
+    return F.coalesce(F.get(F.split(trim_space(label), _SPACE_RUN), 1).rlike(_WHOLE_INTEGER), F.lit(False))
+
+
 def label_number(label: Column | str) -> Column:
     """The number in a label: its second white-space token as an integer.
 

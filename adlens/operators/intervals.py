@@ -22,14 +22,14 @@ def peak_concurrency(
 ) -> DataFrame:
     """Per ``key``: number of sessions and the most whose half-open
     intervals [created_at, expires_at) share one instant. Sessions with no
-    expiry count in ``sessions`` but never overlap; touching intervals do
+    expiry, or one not after their creation, count in ``sessions`` but never overlap; touching intervals do
     not overlap (ends sort before starts at the same instant).
 
     Events are ordered within (key, time bucket) windows and the bucket
     totals are chained per key afterwards; a narrower ``bucket`` spreads a
     busy key over more, smaller window partitions."""
     counts = sessions.groupBy(key).agg(F.count(F.lit(1)).alias("sessions"))
-    bounded = sessions.where(F.col("expires_at").isNotNull() & F.col("created_at").isNotNull())
+    bounded = sessions.where(F.col("expires_at") > F.col("created_at"))
     events = bounded.select(
         key, F.col("created_at").alias("at"), F.lit(1).alias("delta")
     ).unionByName(bounded.select(key, F.col("expires_at").alias("at"), F.lit(-1).alias("delta")))
@@ -64,7 +64,8 @@ def peak_concurrency(
 def hourly_live(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     """Live sessions (created_at <= hour_start < expires_at) at every UTC
     hour start from the hour of the earliest creation to the hour of the
-    latest expiry. Sessions without an expiry are ignored.
+    latest expiry. Sessions without an expiry are ignored; those that expire
+    before they begin are never live.
 
     Each session adds +1 at the first hour start at or after its creation
     and -1 at the first at or after its expiry; the per-hour sums are then
@@ -78,9 +79,10 @@ def hourly_live(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     grid = bounds.select(
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
+    lived = bounded.where(F.col("expires_at") > F.col("created_at"))
     deltas = (
-        bounded.select(hour_ceil("created_at").alias("hour_start"), F.lit(1).alias("delta"))
-        .unionByName(bounded.select(hour_ceil("expires_at").alias("hour_start"), F.lit(-1).alias("delta")))
+        lived.select(hour_ceil("created_at").alias("hour_start"), F.lit(1).alias("delta"))
+        .unionByName(lived.select(hour_ceil("expires_at").alias("hour_start"), F.lit(-1).alias("delta")))
         .groupBy("hour_start")
         .agg(F.sum("delta").alias("delta"))
     )

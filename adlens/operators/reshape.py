@@ -2,8 +2,8 @@
 
 The long form (date, series, value) is the main output; a wide matrix is
 a last step for display. Pivot values are passed explicitly, so Spark
-does not run a separate job to discover them, and their number is
-checked against a cap because every value becomes a column.
+does not run a separate job to discover them. Every value becomes a
+column, so this form suits a short list of series that the caller names.
 """
 
 from __future__ import annotations
@@ -13,18 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_COLUMNS = 1_000
-
 
 def pivot_wide(
     df: DataFrame, index: str, key: str, value: str, values: Sequence[str]
 ) -> DataFrame:
     """One row per ``index`` and one column per key in ``values`` (in that
     order); a missing (index, key) pair is NULL."""
-    values = list(values)
-    if len(values) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{len(values)} pivot columns exceed the cap of {MAX_PIVOT_COLUMNS}")
-    return df.groupBy(index).pivot(key, values).agg(F.first(value))
+    return df.groupBy(index).pivot(key, list(values)).agg(F.first(value))
 
 
 def attach_total(wide: DataFrame, totals: DataFrame, index: str = "date", name: str = "Total") -> DataFrame:

@@ -19,6 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.operators.materialize import reuse
+
 DEFAULT_TTL = dt.timedelta(hours=1)
 
 
@@ -84,10 +86,11 @@ def first_logouts(sessions: DataFrame, logouts: DataFrame) -> DataFrame:
 
     Logouts before creation are ignored. Each logout row meets exactly one
     session row (ids are unique in the store), so the join is many-to-one.
+    Its key is not the column grouped by afterwards, so a session with very
+    many logouts can be split over several tasks.
     """
     return (
-        logouts.where(F.col("session_id").isNotNull())
-        .join(sessions.select("session_id", "created_at"), "session_id")
+        join_sessions(logouts.where(F.col("session_id").isNotNull()), sessions.select("session_id", "created_at"))
         .where(F.col("ts") >= F.col("created_at"))
         .groupBy("session_id")
         .agg(F.min("ts").alias("first_logout_at"))
@@ -142,8 +145,9 @@ def join_sessions(requests: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def mark_requests(requests: DataFrame, sessions: DataFrame, logouts: DataFrame) -> DataFrame:
     """Every request row with its session's columns, ``is_valid`` and
-    ``reason`` (repeated rows kept)."""
-    joined = join_sessions(requests, session_bounds(sessions, logouts))
+    ``reason`` (repeated rows kept). The bounds are materialised first: a
+    busy session can be split only where the other side is no join itself."""
+    joined = join_sessions(requests, reuse(session_bounds(sessions, logouts)))
     return joined.withColumn("is_valid", valid_at(F.col("ts"))).withColumn(
         "reason", rejection_reason(F.col("ts"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import DEFAULT_YEAR, date_from_parts, month_number
-from adlens.functions.labels import label_number
+from adlens.functions.labels import is_numbered
 from adlens.functions.times import MICROS_PER_DAY
 from adlens.operators.aggregates import sum0_double
 from adlens.plans.duck_sql import AD_ROWS_CTE, DATE_EXPR
@@ -66,7 +66,7 @@ def row_checks(raw: DataFrame, year: int = DEFAULT_YEAR) -> dict[str, Column]:
         "invalid_date": F.col("month").isNotNull() & F.col("day").isNotNull() & date.isNull(),
         "null_campaign": F.col("campaign_number").isNull(),
         "unnumbered_campaign": F.col("campaign_number").isNotNull()
-        & label_number("campaign_number").isNull(),
+        & ~is_numbered("campaign_number"),
         "null_engagement": F.col("user_engagement").isNull(),
         "null_placement": F.col("placement").isNull(),
         "null_cost": cost.isNull() | F.isnan(cost),

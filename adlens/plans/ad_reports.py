@@ -26,7 +26,6 @@ from adlens.operators.derive import with_date, with_date_and_romi, with_romi
 from adlens.operators.filters import check_selection, filter_in
 from adlens.operators.materialize import reuse
 from adlens.operators.ordering import domain_index, natural_order_keys, with_position
-from adlens.operators.reshape import attach_total, pivot_wide
 from adlens.plans.duck_sql import AD_ROWS_CTE
 from adlens.sources.snapshots import write_snapshot
 from adlens.sources.tables import ad_rows
@@ -532,26 +531,26 @@ FROM (
 """
 
 
-def cost_matrix(spark: SparkSession, summary: DataFrame) -> DataFrame:
-    """The daily cost matrix: one row per calendar day, one column per
-    campaign label in natural order (``camp 2`` before ``camp 10``), NULL
-    where a campaign has no row that day, and a final ``Total`` column
-    that covers every row (0 on empty days)."""
-    labels = [
-        r["campaign_number"]
-        for r in with_position(
-            summary.where(F.col("campaign_number").isNotNull()).select("campaign_number").distinct(),
-            natural_order_keys("campaign_number"),
-        )
-        .orderBy("position")
-        .collect()
-    ]
-    long = summary.where(F.col("campaign_number").isNotNull()).select("date", "campaign_number", "cost_sum")
-    totals = _total_over_calendar(summary)
-    wide = pivot_wide(long, "date", "campaign_number", "cost_sum", labels)
-    return attach_total(totals.select("date").join(wide, "date", "left"), totals).orderBy("date")
+def cost_matrix(summary: DataFrame) -> DataFrame:
+    """The daily cost matrix: one row per calendar day with ``costs``, an
+    array of (campaign, cost) in natural order (``camp 2`` before ``camp
+    10``) with a NULL cost where a campaign has no row that day, and
+    ``total`` over every row (0 on empty days). Every day lists the same
+    campaigns at the same places. Labels are values, not column names, so
+    their number and spelling do not matter."""
+    by_campaign = summary.where(F.col("campaign_number").isNotNull()).select("date", "campaign_number", "cost_sum")
+    campaigns = with_position(by_campaign.select("campaign_number").distinct(), natural_order_keys("campaign_number"))
+    cells = (
+        per_key_calendar(campaigns.select("campaign_number"), *span(summary))
+        .join(by_campaign, ["date", "campaign_number"], "left")
+        .join(campaigns.select("campaign_number", "position"), "campaign_number")
+    )
+    cell = F.struct("position", F.col("campaign_number").alias("campaign"), F.col("cost_sum").alias("cost"))
+    rows = cells.groupBy("date").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    costs = F.transform("cells", lambda c: F.struct(c["campaign"].alias("campaign"), c["cost"].alias("cost")))
+    return _total_over_calendar(summary).join(rows, "date", "left").select("date", costs.alias("costs"), "total")
 
 
 def daily_cost_matrix_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The daily cost report in the dashboard's wide form."""
-    return cost_matrix(spark, summary_of(spark, tables_dir, year))
+    return cost_matrix(summary_of(spark, tables_dir, year))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.times import utc_date
+from adlens.operators.derive import with_romi
 from adlens.plans.ad_reports import placement_ratio_points_job
 from adlens.plans.session_reports import marked_requests
-from adlens.sources.tables import ad_rows
+from adlens.schema import AD_ROW_SCHEMA
+from adlens.sources.tables import ad_rows, normalise_ad_rows, read_table
 
 # Quantile summary accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -57,6 +59,8 @@ def campaign_distinct_placements_approx_job(spark: SparkSession, tables_dir: str
     rows = ad_rows(spark, tables_dir).where(
         F.col("campaign_number").isNotNull() & F.col("placement").isNotNull()
     )
+    # The sketch skips empty texts; with a character in front they count too.
+    rows = rows.select("campaign_number", F.concat(F.lit("_"), "placement").alias("placement"))
     return rows.groupBy("campaign_number").agg(approx_distinct("placement").alias("placements"))
 
 
@@ -74,8 +78,10 @@ def placement_points_sample_job(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """A Bernoulli sample of the placement scatter points: each point is
-    kept independently with probability ``fraction``. The same seed on the
-    same input returns the same rows."""
-    return placement_ratio_points_job(spark, tables_dir).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    kept independently with probability ``fraction``. The draw hashes the
+    seed with the row's file and place in it, so the same seed on the same
+    input returns the same rows however the files are split."""
+    rows = read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    kept = normalise_ad_rows(rows.where(draw < int(fraction * (1 << 40))))
+    return with_romi(kept).select("placement", "romi").dropna(how="any", subset=["placement", "romi"])

@@ -305,7 +305,7 @@ FROM (
 def placement_month_over_month(rows: DataFrame) -> DataFrame:
     """Per placement and month of date: cost, conversions, cost per
     conversion, and the change of cost and of cost per conversion from the
-    placement's previous month with rows. The window runs per placement
+    month before, NULL where the placement has no rows in it. The window runs per placement
     over at most one row per month."""
     monthly = (
         rows.where(F.col("date").isNotNull() & F.col("placement").isNotNull())
@@ -317,14 +317,15 @@ def placement_month_over_month(rows: DataFrame) -> DataFrame:
         .withColumn("romi", guarded_ratio("cost", "conversions"))
     )
     w = Window.partitionBy("placement").orderBy("month_start")
+    adjacent = F.lag("month_start").over(w) == F.add_months("month_start", -1)
     return monthly.select(
         "placement",
         "month_start",
         "cost",
         "conversions",
         "romi",
-        (F.col("cost") - F.lag("cost").over(w)).alias("cost_change"),
-        (F.col("romi") - F.lag("romi").over(w)).alias("romi_change"),
+        F.when(adjacent, F.col("cost") - F.lag("cost").over(w)).alias("cost_change"),
+        F.when(adjacent, F.col("romi") - F.lag("romi").over(w)).alias("romi_change"),
     )
 
 
@@ -335,7 +336,8 @@ def placement_month_over_month_job(spark: SparkSession, tables_dir: str, year: i
 
 PLACEMENT_MONTH_OVER_MONTH_SQL = AD_ROWS_CTE + """
 SELECT placement, month_start, cost, conversions, romi,
-  cost - lag(cost) OVER w AS cost_change, romi - lag(romi) OVER w AS romi_change
+  CASE WHEN lag(month_start) OVER w = month_start - INTERVAL 1 MONTH THEN cost - lag(cost) OVER w END AS cost_change,
+  CASE WHEN lag(month_start) OVER w = month_start - INTERVAL 1 MONTH THEN romi - lag(romi) OVER w END AS romi_change
 FROM (
   SELECT placement, CAST(date_trunc('month', date) AS DATE) AS month_start,
     coalesce(sum(cost), 0.0) AS cost,

@@ -62,15 +62,22 @@ def load_clean(raw: DataFrame, table_dir: str, year: int = DEFAULT_YEAR) -> None
     ).partitionBy("status").parquet(table_dir)
 
 
+def _read_classified(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table as written; a declared schema, since a load without rows
+    leaves no file to take one from."""
+    columns = classify(spark.createDataFrame([], AD_ROW_SCHEMA)).select(*CLEAN_COLUMNS, "reason", "status")
+    return spark.read.schema(columns.schema).parquet(table_dir)
+
+
 def clean_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean table: rows with a date (partition pruning skips the rest)."""
-    return spark.read.parquet(table_dir).where(F.col("status") == CLEAN).select(*CLEAN_COLUMNS)
+    return _read_classified(spark, table_dir).where(F.col("status") == CLEAN).select(*CLEAN_COLUMNS)
 
 
 def quarantined_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantine: rows without a date, with the reason."""
     return (
-        spark.read.parquet(table_dir)
+        _read_classified(spark, table_dir)
         .where(F.col("status") == QUARANTINE)
         .select(*AD_COLUMNS, "reason")
     )

@@ -19,6 +19,7 @@ from adlens.functions.labels import trim_space
 from adlens.functions.times import utc_date
 from adlens.operators import intervals
 from adlens.operators import sessions as S
+from adlens.operators.materialize import reuse
 from adlens.schema import SESSION_COLUMNS
 from adlens.sources.snapshots import write_snapshot
 from adlens.sources.tables import append_table, read_table
@@ -49,7 +50,7 @@ def session_issue_job(
     run = uuid.uuid4().hex
     append_table(issued.withColumn("issue_run", F.lit(run)), store, partition_by=["issue_run"])
     return (
-        spark.read.parquet(store)
+        spark.read.schema(issued.withColumn("issue_run", F.lit(run)).schema).parquet(store)
         .where(F.col("issue_run") == run)
         .select("event_id", "session_id", "user_id", "created_at", "expires_at")
     )
@@ -237,10 +238,10 @@ def session_request_activity_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Per session: distinct valid and invalid requests and the span of
     its valid activity; sessions without requests included."""
     requests, sessions, logouts = _tables(spark, tables_dir, "page_requests", "auth_sessions", "logout_events")
-    bounds = S.session_bounds(sessions, logouts)
+    bounds = reuse(S.session_bounds(sessions, logouts))
     hits = (
-        requests.where(F.col("session_id").isNotNull())
-        .join(bounds, "session_id")
+        S.join_sessions(requests.where(F.col("session_id").isNotNull()), bounds)
+        .where(F.col("created_at").isNotNull())
         .withColumn("is_valid", S.valid_at(F.col("ts")))
         .groupBy("session_id")
         .agg(

@@ -8,12 +8,20 @@ The casts run inside whole-stage code generation; nothing is inferred.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.sources.tables import require_columns
 
+# Column that only delivered rows carry.
+DELIVERY_TIME = "received_at"
+
+# Names that Spark gives to blank ones in a header.
+_BLANK_NAME = re.compile(r"_c\d+")
+
 # Field values read as missing in every column.
 MISSING_TOKENS = ["NA", "NaN", "null", ""]
 
@@ -36,11 +44,12 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 INFERRED_TYPES = [T.LongType(), T.DoubleType(), T.TimestampType()]
 
 
-def _read_text(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, header: list[str], multi_line: bool = True) -> DataFrame:
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     text = (
         spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
+        .option("multiLine", multi_line)
+        .option("enforceSchema", any(_BLANK_NAME.fullmatch(c) for c in header))
         .schema(text_schema)
         .csv(path)
     )
@@ -77,23 +86,25 @@ def scan_csv(
     path: str,
     schema: T.StructType | None = None,
     required: list[str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read header CSV files under ``path``.
 
     With a declared ``schema`` (the default use), columns are matched by
     header name, so their order in the file does not matter, and a header
-    lacking a required column (default: every declared column) raises
-    ``MissingColumnsError``. Without one, column types are inferred from
+    lacking a required column (default: every declared column but the
+    delivery time, which exports lack) raises ``MissingColumnsError``. All
+    files under ``path`` must share one header; its blank names are ignored. Without one, column types are inferred from
     the data by ``infer_types``. The tokens in ``MISSING_TOKENS`` and empty
     fields become NULL; all other text keeps its case and spaces exactly.
-    Quoted fields may span lines, so each file is read by one task: large
-    inputs should arrive as many files rather than a few big ones.
+    With ``multi_line``, quoted fields may span lines and each file is read
+    by one task; without it, large files are split.
     """
     header = _header(spark, path)
-    text = _read_text(spark, path, header)
+    text = _read_text(spark, path, header, multi_line)
     if schema is None:
         schema = infer_types(text)
-    require_columns(header, required or schema.fieldNames(), path)
+    require_columns(header, required or [c for c in schema.fieldNames() if c != DELIVERY_TIME], path)
     cols = []
     for field in schema.fields:
         if field.name not in header:

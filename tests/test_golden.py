@@ -51,8 +51,9 @@ def test_row_ratios(spark, golden_dir):
 
 def test_cost_matrix_gaps_and_totals(spark, golden_dir):
     matrix = R.daily_cost_matrix_job(spark, golden_dir)
-    assert matrix.columns == ["date", "camp 1", "camp 2", "camp 10", "Total"]
-    rows = {r["date"]: r for r in matrix.collect()}
+    assert matrix.columns == ["date", "costs", "total"]
+    rows = {r["date"]: (r["date"], *(c["cost"] for c in r["costs"]), r["total"]) for r in matrix.collect()}
+    assert [c["campaign"] for c in matrix.first()["costs"]] == ["camp 1", "camp 2", "camp 10"]
     assert len(rows) == 91
     d = dt.date
     assert tuple(rows[d(2024, 4, 1)])[1:] == (16.0, 4.0, None, 20.0)

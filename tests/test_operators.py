@@ -68,6 +68,5 @@ def test_pivot_and_total(spark):
     wide = attach_total(pivot_wide(long, "date", "k", "v", ["y", "x"]), totals).orderBy("date")
     assert wide.columns == ["date", "y", "x", "Total"]
     assert [tuple(r)[1:] for r in wide.collect()] == [(None, 1.0, 1.0), (2.0, None, 2.0)]
-    with pytest.raises(ValueError):
-        pivot_wide(long, "date", "k", "v", [str(i) for i in range(1001)])
+    assert len(pivot_wide(long, "date", "k", "v", [str(i) for i in range(1001)]).columns) == 1002
     assert wide.where(F.col("Total").isNull()).count() == 0

@@ -1,6 +1,6 @@
 """Source-level rules the library keeps: lineage is cut only with reliable
 checkpoints or written tables, broadcasts are left to adaptive execution
-(which measures sizes), and no row-at-a-time Python runs on the data."""
+or follow a count of the side's rows, and no row-at-a-time Python runs on the data."""
 
 from __future__ import annotations
 
@@ -18,8 +18,10 @@ def test_no_local_checkpoints():
     assert "localCheckpoint" not in SOURCE
 
 
-def test_no_explicit_broadcast_hints():
-    assert not re.search(r"F\.broadcast\(|\.hint\(\s*[\"']broadcast", SOURCE)
+def test_broadcast_hints_only_behind_the_size_check():
+    hint = re.compile(r"F\.broadcast\(|\.hint\(\s*[\"']broadcast")
+    checked = pathlib.Path(adlens.__file__).parent / "operators" / "joins.py"
+    assert len(hint.findall(SOURCE)) == len(hint.findall(checked.read_text())) == 1
 
 
 def test_no_row_at_a_time_python():
