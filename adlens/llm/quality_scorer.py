@@ -20,7 +20,7 @@ from adlens.llm.corpus import documents, id_and_text, sampled_texts, steps
 from adlens.llm.word_hashes import Words
 
 #: Documents that the heuristics judge and the model is fitted on at most.
-TRAINING_DOCUMENTS = 4_000
+TRAINING_DOCUMENTS = 2_500
 KEEP_FROM = 0.5
 
 WEIGHT_BITS = 15

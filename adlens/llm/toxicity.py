@@ -26,8 +26,8 @@ from adlens.operators.joins import broadcast_if_small
 from adlens.operators.materialize import reuse
 from adlens.sources.tables import read_table
 
-#: Labelled documents of either class that the model is fitted on at most.
-TRAINING_DOCUMENTS = 700
+#: Labelled documents of each class that the model is fitted on at most.
+TOXIC_DOCUMENTS, CLEAN_DOCUMENTS = 600, 1_400
 TOXIC_FROM = 0.3
 
 #: Bytes of a word's beginnings; 0 stands for the whole word.
@@ -35,7 +35,7 @@ BEGINNINGS = (0, 4, 5, 6, 7)
 WEIGHT_BITS = 18
 
 #: Log-odds from which a word of a toxic document is labelled toxic.
-_TELLING = np.log(12.0)
+_TELLING = np.log(20.0)
 #: Share of the toxic documents in which a feature must occur to tell anything.
 _COMMON = 0.01
 
@@ -137,7 +137,7 @@ def _word_labels(chain: Chain, toxic_text: np.ndarray) -> np.ndarray:
         pairs = np.unique(column.astype(np.int64) * len(toxic_text) + chain.text)
         feature, label = pairs // len(toxic_text), toxic_text[pairs % len(toxic_text)]
         clean, toxic = (np.bincount(feature[label == c], minlength=size) for c in (0, 1))
-        odds = np.log((toxic + 0.3) / totals[1]) - np.log((clean + 0.3) / totals[0])
+        odds = np.log((toxic + 1) / totals[1]) - np.log((clean + 1) / totals[0])
         odds[toxic < max(6, _COMMON * totals[1])] = -np.inf
         telling = np.maximum(telling, odds[column])
     return (telling > _TELLING) & (toxic_text[chain.text] == 1)
@@ -189,14 +189,14 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most ``TRAINING_DOCUMENTS`` labelled documents of each
-    class, without the held-out ones. NULL labels are left out."""
+    """Fit on a bounded sample of the labelled documents of each class,
+    without the held-out ones. NULL labels are left out."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    picked = bounded_sample(known.where("toxic = 1"), TRAINING_DOCUMENTS).unionByName(
-        bounded_sample(known.where("toxic = 0"), TRAINING_DOCUMENTS)
+    picked = bounded_sample(known.where("toxic = 1"), TOXIC_DOCUMENTS).unionByName(
+        bounded_sample(known.where("toxic = 0"), CLEAN_DOCUMENTS)
     )
-    picked = broadcast_if_small(reuse(picked.distinct()), 2 * TRAINING_DOCUMENTS)
+    picked = broadcast_if_small(reuse(picked.distinct()), TOXIC_DOCUMENTS + CLEAN_DOCUMENTS)
     sample = id_and_text(docs).join(picked, "doc_id").orderBy("doc_id").toPandas()
     return train(sample["text"].tolist(), sample["toxic"].to_numpy(), share)
 
