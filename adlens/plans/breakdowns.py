@@ -2,9 +2,9 @@
 running totals and a ratio histogram.
 
 Multi-level totals use Spark's grouping sets (``rollup``/``cube``), which
-expand each row once per level before the partial aggregate, so one scan
-and one shuffle produce every level; ``grouping_id`` tells a rolled-up
-total apart from a NULL dimension value.
+copy each row once per level. The ad rows are therefore summed per finest
+group first, and only those sums are copied; ``grouping_id`` tells a
+rolled-up total apart from a NULL dimension value.
 """
 
 from __future__ import annotations
@@ -31,16 +31,16 @@ def engagement_campaign_rollup(rows: DataFrame) -> DataFrame:
         .when(F.grouping_id() == 1, F.lit("engagement"))
         .otherwise(F.lit("all"))
     )
-    return (
+    pairs = (
         rows.where(
             F.col("user_engagement").isNotNull() & F.col("campaign_number").isNotNull()
         )
-        .rollup("user_engagement", "campaign_number")
-        .agg(
-            agg.sum0_long("post_click_conversions").alias("conversions"),
-            F.count(F.lit(1)).alias("rows"),
-            level.alias("level"),
-        )
+        .groupBy("user_engagement", "campaign_number")
+        .agg(agg.sum0_long("post_click_conversions").alias("conversions"), F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        pairs.rollup("user_engagement", "campaign_number")
+        .agg(F.sum("conversions").alias("conversions"), F.sum("rows").alias("rows"), level.alias("level"))
         .select("level", "user_engagement", "campaign_number", "conversions", "rows")
     )
 
@@ -72,9 +72,12 @@ def measure_cube(rows: DataFrame) -> DataFrame:
     sums = [agg.sum0_long(c).alias(c) for c in CUBE_MEASURES_LONG] + [
         agg.sum0_double(c).alias(c) for c in CUBE_MEASURES_DOUBLE
     ]
+    dimensions = ["campaign_number", "user_engagement", "banner"]
+    finest = rows.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("rows"), *sums)
+    measures = ["rows", *CUBE_MEASURES_LONG, *CUBE_MEASURES_DOUBLE]
     return (
-        rows.cube("campaign_number", "user_engagement", "banner")
-        .agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("rows"), *sums)
+        finest.cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("grouping_id"), *[F.sum(c).alias(c) for c in measures])
         .select(
             "grouping_id", "campaign_number", "user_engagement", "banner", "rows",
             "displays", "clicks", "cost", "revenue", "post_click_conversions",
