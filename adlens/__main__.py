@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 
 from adlens.config import build_session
 from adlens.plans import (
+    accounts,
     ad_quality,
     ad_reports,
     approx_reports,
     breakdowns,
+    budgets,
     dashboard,
+    facts,
     load,
     model_reports,
     session_reports,
@@ -36,6 +39,9 @@ MODULES = [
     session_reports,
     load,
     dashboard,
+    budgets,
+    facts,
+    accounts,
     stream_jobs,
 ]
 

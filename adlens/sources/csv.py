@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from adlens.sources.tables import require_columns
 
@@ -44,10 +45,12 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 INFERRED_TYPES = [T.LongType(), T.DoubleType(), T.TimestampType()]
 
 
-def _read_text(spark: SparkSession, path: str, header: list[str], multi_line: bool = True) -> DataFrame:
+def _read_text(
+    reader: DataFrameReader | DataStreamReader, path: str, header: list[str], multi_line: bool = True
+) -> DataFrame:
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     text = (
-        spark.read.options(**CSV_OPTIONS)
+        reader.options(**CSV_OPTIONS)
         .option("multiLine", multi_line)
         .option("enforceSchema", any(_BLANK_NAME.fullmatch(c) for c in header))
         .schema(text_schema)
@@ -101,9 +104,30 @@ def scan_csv(
     by one task; without it, large files are split.
     """
     header = _header(spark, path)
-    text = _read_text(spark, path, header, multi_line)
-    if schema is None:
-        schema = infer_types(text)
+    text = _read_text(spark.read, path, header, multi_line)
+    return _typed(text, schema or infer_types(text), required, path)
+
+
+def stream_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    required: list[str] | None = None,
+    multi_line: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Header CSV files arriving in the folder ``path`` as a stream, read by
+    the rules of ``scan_csv``. The folder must hold a file already: its
+    header is that of all later ones."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _typed(_read_text(reader, path, _header(spark, path), multi_line), schema, required, path)
+
+
+def _typed(text: DataFrame, schema: T.StructType, required: list[str] | None, path: str) -> DataFrame:
+    """The declared columns of ``text``, matched by name and converted."""
+    header = text.columns
     require_columns(header, required or [c for c in schema.fieldNames() if c != DELIVERY_TIME], path)
     cols = []
     for field in schema.fields:

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.config import new_run_dir
+from adlens.plans.budgets import budget_exhaustion
 from adlens.plans.duck_sql import AD_ROWS_CTE
+from adlens.schema import AD_ROW_SCHEMA
 from adlens.sources.snapshots import latest_snapshot
 from adlens.sources.tables import read_table, table_path
 from adlens.streaming import streams
@@ -49,6 +51,24 @@ def ads_stream_monthly_usage_job(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def budget_overspend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's spend against its whole budget, and the delivery day
+    on which the budget ran out, kept current by a stream over the ad rows."""
+    run = new_run_dir(spark, "budget_overspend_stream")
+    table, lines = f"{run}/table", read_table(spark, tables_dir, "campaign_budgets")
+
+    def against_budgets(costs: DataFrame) -> DataFrame:
+        return budget_exhaustion(costs, lines)
+
+    streams.run_ad_stream(
+        spark, table_path(tables_dir, "ad_performance"), table, f"{run}/checkpoint", against_budgets,
+        state_of=streams.delivered_cost_state,
+    )
+    if latest_snapshot(spark, table) is None:
+        return against_budgets(streams.delivered_cost_state(spark.createDataFrame([], AD_ROW_SCHEMA)))
+    return streams.read_table_version(spark, table)
+
+
 def request_stream_validity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page requests marked valid or invalid as they stream in."""
     run = new_run_dir(spark, "request_stream_validity")

@@ -22,11 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from adlens.functions.dates import DEFAULT_YEAR
+from adlens.functions.times import utc_date
 from adlens.operators import aggregates as agg
 from adlens.operators import sessions as S
-from adlens.operators.derive import with_date_and_romi
+from adlens.operators.derive import with_date, with_date_and_romi
 from adlens.operators.materialize import reuse
 from adlens.schema import AD_COLUMNS, AD_ROW_SCHEMA, LOGIN_EVENT_SCHEMA, PAGE_REQUEST_SCHEMA
+from adlens.sources.csv import stream_csv
 from adlens.sources.snapshots import read_snapshot
 from adlens.sources.tables import normalise_ad_rows
 
@@ -47,8 +49,12 @@ def read_stream(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Parquet files under ``path`` as a stream with a declared schema."""
+    """Files under ``path`` as a stream with a declared schema: Parquet, or
+    header CSV with ``file_format="csv"``."""
+    if file_format == "csv":
+        return stream_csv(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -86,6 +92,16 @@ def monthly_usage_from_state(state: DataFrame) -> DataFrame:
     return agg.monthly_usage(daily).select("month", "campaign_number", "usage_count", "avg_romi")
 
 
+def delivered_cost_state(ads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Cost per campaign, date and UTC day of delivery."""
+    rows = with_date(normalise_ad_rows(ads), year).where(
+        F.col("date").isNotNull() & F.col("campaign_number").isNotNull()
+    )
+    return rows.groupBy("campaign_number", "date", utc_date("received_at").alias("received_on")).agg(
+        agg.sum0_double("cost").alias("cost")
+    )
+
+
 def start_ad_stream(
     spark: SparkSession,
     source: str,
@@ -95,16 +111,18 @@ def start_ad_stream(
     year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_of=daily_state,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the ad stream and return the running query.
 
-    Each micro-batch's complete state is reshaped by ``shape`` and written
+    ``state_of`` aggregates the ad rows. Each micro-batch's complete state is reshaped by ``shape`` and written
     as a new version of the table at ``table_dir``. ``trigger`` takes the
     keyword form of ``DataStreamWriter.trigger`` (default: process what is
     available now, then stop). A restart with the same checkpoint resumes
     after the last committed batch."""
-    ads = read_stream(spark, source, AD_ROW_SCHEMA, max_files_per_trigger).select(*AD_COLUMNS)
-    state = daily_state(ads, year)
+    ads = read_stream(spark, source, AD_ROW_SCHEMA, max_files_per_trigger, file_format).select(*AD_COLUMNS)
+    state = state_of(ads, year)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         _write_state_version(shape(batch), batch_id, table_dir)
@@ -126,12 +144,15 @@ def run_ad_stream(
     shape=daily_metrics,
     year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
+    state_of=daily_state,
+    file_format: str = "parquet",
 ) -> None:
     """Process every ad file available under ``source`` and stop.
     Rerunning with the same checkpoint picks up only files that arrived
     since."""
     start_ad_stream(
-        spark, source, table_dir, checkpoint_dir, shape, year, max_files_per_trigger
+        spark, source, table_dir, checkpoint_dir, shape, year, max_files_per_trigger,
+        state_of=state_of, file_format=file_format,
     ).awaitTermination()
 
 

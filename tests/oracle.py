@@ -15,6 +15,7 @@ TABLES = [
     "auth_sessions",
     "page_requests",
     "logout_events",
+    "campaign_budgets",
     "events",
     "lineitem",
 ]
