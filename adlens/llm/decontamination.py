@@ -19,9 +19,17 @@ from adlens.operators.materialize import reuse
 from adlens.sources.tables import read_table
 
 #: 1: the word at this place of the window counts; 0: it may be any word.
-MASKS = ("11011011", "1110100011")
+#: Whichever words are changed in a stretch of ``TOLERANT_WORDS`` to ``STRETCH_WORDS``
+#: words, one of the masks fits as long as ``MIN_AGREEMENT`` of them are left.
+MASKS = ("11011", "1111", "11000011")
 #: A passage leaked if at least this share of its words stands in the document in place.
 MIN_AGREEMENT = 0.75
+#: Length up to which the masks are proven to fit; longer passages hold such a stretch.
+STRETCH_WORDS = 24
+#: Items with fewer words must occur unchanged.
+TOLERANT_WORDS = 8
+#: Items with fewer words than this are common phrases and match nothing.
+SHORTEST_ITEM = 3
 #: Longer items are compared in overlapping passages of so many words.
 PASSAGE_WORDS = 60
 
@@ -33,33 +41,38 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _windows(words: str, mask: str) -> Column:
-    """In how many places the mask fits into the words."""
-    return F.greatest(F.size(words) - (len(mask) - 1), F.lit(0))
+def _with_seeds(df: DataFrame, words: str, masks: list[str]) -> DataFrame:
+    """One row per word and mask, with the ``seed`` of the window that starts
+    ``at`` this word, in place of ``words``; a NULL seed where the mask does not fit."""
 
+    def seeds(word: Column, i: Column) -> Column:
+        def under(mask: str) -> Column:
+            places = [place for place, used in enumerate(mask) if used == "1"]
+            seed = F.xxhash64(F.lit(mask), word, *[F.get(F.col(words), i + place) for place in places[1:]])
+            return F.when(i + len(mask) <= F.size(words), seed)
 
-def _with_seeds(df: DataFrame, words: str) -> DataFrame:
-    """One row per window and mask, with its ``seed`` and the place ``at``
-    which it starts, in place of ``words``; a NULL seed where none fits."""
-
-    def under(mask: str) -> Column:
-        places = [i for i, used in enumerate(mask) if used == "1"]
-
-        def seed(word: Column, i: Column) -> Column:
-            return F.xxhash64(F.lit(mask), word, *[F.get(F.col(words), i + place) for place in places[1:]])
-
-        return F.transform(F.slice(words, F.lit(1), _windows(words, mask)), seed)
+        return F.array(*map(under, masks))
 
     rest = [c for c in df.columns if c != words]
     # The outer form: for the inner one Spark adds a filter on the array's size, which computes all seeds twice.
-    first, second = MASKS
-    return (
-        df.select(*rest, _windows(words, first).alias("n_first"), F.concat(under(first), under(second)).alias("seeds"))
-        .select(*rest, "n_first", F.posexplode_outer("seeds").alias("at", "seed"))
-        .select(*rest, "seed", F.when(F.col("at") < F.col("n_first"), F.col("at")).otherwise(F.col("at") - F.col("n_first")).alias("at"))
+    return df.select(*rest, F.posexplode_outer(F.transform(words, seeds)).alias("at", "seeds")).select(
+        *rest, "at", F.explode_outer("seeds").alias("seed")
     )
 
 
+def _item_seeds(probes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The seeds of all passages, and the masks that the documents need: an
+    item too short for changes has one seed, made of all its words."""
+    size = F.size("passage")
+    short = probes.where((size >= SHORTEST_ITEM) & (size < TOLERANT_WORDS))
+    keys, masks = _with_seeds(probes.where(size >= TOLERANT_WORDS), "passage", list(MASKS)), list(MASKS)
+    for (length,) in short.select(size).distinct().collect():
+        whole = "1" * length
+        keys = keys.unionByName(_with_seeds(short.where(size == length), "passage", [whole]))
+        masks += [whole] if whole not in masks else []
+    return keys.where("seed IS NOT NULL").withColumnRenamed("at", "passage_at"), masks
+
+
 def passages(benchmark: DataFrame) -> DataFrame:
     """Items cut into passages of at most ``PASSAGE_WORDS`` words that overlap by half."""
     half = PASSAGE_WORDS // 2
@@ -75,18 +88,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``position`` is the word of the document at which the best agreeing
     passage would start (it can lie before the text), ``agreement`` the share of
-    that passage's words found in place. Items too short for a mask
-    (fewer than eight words) cannot be told from chance and match nothing; neither do NULL
-    or empty texts. Documents without a leak have no row.
+    that passage's words found in place. Items of fewer than ``TOLERANT_WORDS``
+    words must occur unchanged; those of one or two words match nothing, and
+    neither do NULL or empty texts. Documents without a leak have no row.
     """
     texts = id_and_text(docs)
     probes = reuse(passages(benchmark).distinct())
-    keys = reuse(
-        _with_seeds(probes, "passage").withColumnRenamed("at", "passage_at")
-    )
+    keys, masks = _item_seeds(probes)
     hits = reuse(
-        _with_seeds(texts.select("doc_id", _word_hashes(F.col("text")).alias("words")), "words")
-        .join(broadcast_if_small(keys), "seed")
+        _with_seeds(texts.select("doc_id", _word_hashes(F.col("text")).alias("words")), "words", masks)
+        .join(broadcast_if_small(reuse(keys)), "seed")
         .select("doc_id", "item_id", "start", (F.col("at") - F.col("passage_at")).alias("position"))
         .distinct()
     )
