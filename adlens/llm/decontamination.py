@@ -4,13 +4,15 @@ Spaced seeds: a mask selects some of the words in a short window and
 ignores the others, so a hash of the selected words is the same when only
 ignored words differ. Windows of both tables are joined on these hashes.
 Each hit fixes how document and passage lie against each other; there the
-two are compared word by word, and a passage counts as leaked when enough
-of its words agree. Everything is made of Spark's own column functions.
+two are compared word by word. Where words were inserted or left out, the
+rest of the passage lies at a neighbouring offset and has hits of its own,
+so words found at those offsets count too. An item leaked when a long enough
+stretch of it agrees. Everything is made of Spark's own column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.corpus import documents, id_and_text
@@ -22,14 +24,16 @@ from adlens.sources.tables import read_table
 #: Whichever words are changed in a stretch of ``TOLERANT_WORDS`` to ``STRETCH_WORDS``
 #: words, one of the masks fits as long as ``MIN_AGREEMENT`` of them are left.
 MASKS = ("11011", "1111", "11000011")
-#: A passage leaked if at least this share of its words stands in the document in place.
+#: An item leaked if at least this share of the words of a stretch stands in the document.
 MIN_AGREEMENT = 0.75
-#: Length up to which the masks are proven to fit; longer passages hold such a stretch.
+#: Length of the stretch; a shorter item is one stretch as a whole.
 STRETCH_WORDS = 24
 #: Items with fewer words must occur unchanged.
 TOLERANT_WORDS = 8
 #: Items with fewer words than this are common phrases and match nothing.
 SHORTEST_ITEM = 3
+#: Hits that lie at most so many words apart belong to one occurrence.
+MAX_SHIFT = 5
 #: Longer items are compared in overlapping passages of so many words.
 PASSAGE_WORDS = 60
 
@@ -83,14 +87,33 @@ def passages(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
+def _judged(same: Column) -> Column:
+    """Whether the passage leaked and the share of its words that were found,
+    where ``same`` has 1 for each word found and 0 for each other one."""
+    size, found = F.size(same), _total(same)
+    stretch = F.least(size, F.lit(STRETCH_WORDS))
+    needed = F.when(size < TOLERANT_WORDS, size).otherwise(F.ceil(stretch * MIN_AGREEMENT))
+    enough = F.exists(F.sequence(F.lit(1), size - stretch + 1), lambda at: _total(F.slice(same, at, stretch)) >= needed)
+    return F.struct(F.when(found >= needed, enough).otherwise(False).alias("leaked"), (found / size).alias("agreement"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
+    An item is found when ``MIN_AGREEMENT`` of the words in any
+    ``STRETCH_WORDS`` consecutive ones of it, or in the whole of a shorter
+    item, stand in the document in place, give or take inserted and missing
+    words. Items of fewer than ``TOLERANT_WORDS`` words must occur
+    unchanged; those of one or two words match nothing, and neither do NULL
+    or empty texts. Documents without a leak have no row.
+
     ``position`` is the word of the document at which the best agreeing
     passage would start (it can lie before the text), ``agreement`` the share of
-    that passage's words found in place. Items of fewer than ``TOLERANT_WORDS``
-    words must occur unchanged; those of one or two words match nothing, and
-    neither do NULL or empty texts. Documents without a leak have no row.
+    all that passage's words found; it is low if the document holds only a part.
     """
     texts = id_and_text(docs)
     probes = reuse(passages(benchmark).distinct())
@@ -102,23 +125,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct()
     )
     suspects = broadcast_if_small(hits.select("doc_id").distinct())
-    agreeing = F.aggregate(
-        F.transform(
-            "passage",
-            lambda word, i: F.coalesce((F.when(F.col("position") + i >= 0, F.get("words", F.col("position") + i)) == word).cast("int"), F.lit(0)),
-        ),
-        F.lit(0),
-        lambda total, same: total + same,
+    around = Window.partitionBy("doc_id", "item_id", "start").orderBy("position").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    placed = hits.withColumn("offsets", F.collect_list("position").over(around)).join(probes, ["item_id", "start"])
+    same = F.transform(
+        "passage",
+        lambda word, i: F.exists("offsets", lambda at: F.coalesce(F.get("words", at + i) == word, F.lit(False))).cast("int"),
     )
     return (
         texts.join(suspects, "doc_id", "left_semi")
         .select("doc_id", _word_hashes(F.col("text")).alias("words"))
-        .join(hits, "doc_id")
-        .join(probes, ["item_id", "start"])
-        .select("doc_id", "item_id", "position", (agreeing / F.size("passage")).alias("agreement"))
-        .where(F.col("agreement") >= MIN_AGREEMENT)
+        .join(placed, "doc_id")
+        .select("doc_id", "item_id", "position", F.element_at(F.transform(F.array(same), _judged), 1).alias("judged"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("agreement", "position")).alias("best"))
+        .agg(F.max(F.struct("judged.leaked", "judged.agreement", "position")).alias("best"))
+        .where("best.leaked")
         .select("doc_id", "item_id", "best.position", "best.agreement")
     )
 
