@@ -4,7 +4,8 @@ A detected entity is replaced by a value derived from it with a secret
 key, so that it gets the same replacement wherever it occurs, and nobody
 without the key can go back. The replacement keeps the type, the script,
 the separators and the letter case; card numbers keep a valid or invalid
-check digit, and names the gender that their title tells. Distinct
+check digit, and names the gender that their title tells. A name that has a
+title once is replaced in the whole document. Distinct
 entities must stay distinct: all derived values are compared with each
 other and with the real ones, and those that clash are derived anew.
 """
@@ -26,9 +27,17 @@ from adlens.operators.materialize import reuse
 KEY = b"replace this key for data that must stay private"
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"(?<![\d.])\d{4}(?:[ -]?\d{4}){3}(?!\d)"
+CARD = r"(?<![\d.])\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-PHONE = r"(?<![\w.])(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]\d{3,4}(?!\w)"
+_PHONE_FORMS = (
+    r"(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]\d{3,4}",
+    r"\+\d(?:[ ./-]?(?:\(\d{1,4}\)|\d)){6,14}",  # international, grouped in any way or not at all
+    r"(?:\(\d{3}\)[ .]?|\d{3}\.)\d{3}\.\d{4}",
+    r"0\d(?:[ .-]\d{2}){4}",
+    r"0[1-9]\d{0,3}[ /-]?\d{5,8}",
+    r"[2-9]\d{2}[2-9]\d{6}",
+)
+PHONE = rf"(?<![\w.])(?:{'|'.join(_PHONE_FORMS)})(?!\w)"
 #: Titles that tell the gender of the name after them.
 FEMALE_TITLES = ("Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra.", "г-жа", "госпожа")
 MALE_TITLES = ("Mr.", "Mr", "Herr", "Monsieur", "Señor", "Sr.", "г-н", "господин")
@@ -63,9 +72,29 @@ def _luhn(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled)
 
 
+def _names(text: str) -> list[tuple[int, int, str, str]]:
+    """Names with a title, and all other places where the same names stand."""
+    titled = [("female" if m["title"] in FEMALE_TITLES else "male", m["names"].split(" "), m.start("names")) for m in _NAMES.finditer(text)]
+    roles, spellings, found = {}, set(), {}
+    # Full names first: they tell whether a name that stands alone is a first name.
+    for gender, words, at in sorted(titled, key=lambda name: -len(name[1])):
+        for i, word in enumerate(words):
+            role = gender if i < len(words) - 1 or roles.get(word.lower()) == gender else "family"
+            roles.setdefault(word.lower(), role)
+            spellings |= {word, word.upper(), word.capitalize()}
+            found[at] = (at, at + len(word), f"name_{role}", word.lower())
+            at += len(word) + 1
+    if spellings:
+        # A genitive keeps its ending.
+        for m in re.finditer(rf"(?<!\w)(?:{'|'.join(sorted(spellings, key=len, reverse=True))})(?=s?(?!\w))", text):
+            found.setdefault(m.start(), (*m.span(), f"name_{roles[m[0].lower()]}", m[0].lower()))
+    return list(found.values())
+
+
 def mentions(text: str) -> list[tuple[int, int, str, str]]:
     """Entities as (start, end, kind, value) in order; two spellings of one
-    entity have one value. Where two overlap, the first one counts."""
+    entity have one value. Where two overlap, the first one counts, and of
+    two with the same start the longer one."""
     found = []
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower()) for m in _EMAILS.finditer(text)]
@@ -73,15 +102,9 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
         for m in _NUMBERS.finditer(text):
             found.append((*m.span(), m.lastgroup, m[0] if m.lastgroup == "address" else _digits(m[0])))
     if any(title in text for title in (*FEMALE_TITLES, *MALE_TITLES)):
-        for m in _NAMES.finditer(text):
-            gender = "female" if m["title"] in FEMALE_TITLES else "male"
-            words, at = m["names"].split(" "), m.start("names")
-            for i, word in enumerate(words):
-                role = gender if i < len(words) - 1 else "family"
-                found.append((at, at + len(word), f"name_{role}", word.lower()))
-                at += len(word) + 1
+        found += _names(text)
     apart, last = [], 0
-    for mention in sorted(found):
+    for mention in sorted(found, key=lambda mention: (mention[0], -mention[1])):
         if mention[0] >= last:
             apart.append(mention)
             last = mention[1]
