@@ -27,6 +27,8 @@ from adlens.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+#: What may stand in <head>, whose end tag may be missing; anything else ends it.
+HEAD_CONTENT = {"title", "meta", "link", "base", "basefont", "bgsound", "script", "style", "template", "noscript", "noframes"}
 BLOCKS = set(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure "
     "figcaption nav aside header footer form fieldset address details summary hr".split()
@@ -36,6 +38,15 @@ VOID = {"hr"}
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
 
+#: On the stack of hidden elements: one without an end tag, which the next block ends.
+_UNCLOSED = "unclosed"
+#: Comments and scripts, whose content is no markup, or the tag of a hidden element.
+_HIDDEN_TAGS = re.compile(
+    r"<!--(?:.*?-->|.*)|<(?:script|style)\b[^>]*(?<!/)>(?:.*?</(?:script|style)\b|.*)"
+    rf"|<(?P<end>/?)(?P<tag>{'|'.join(sorted(HIDDEN - {'head', 'script', 'style'}))})(?=[\s/>])[^>]*",
+    re.IGNORECASE | re.DOTALL,
+)
+
 _WORDS = {
     "text": "article content post entry main body story text prose",
     "menu": "nav menu navigation breadcrumb breadcrumbs pagination tabs toolbar skip",
@@ -78,11 +89,32 @@ class Page:
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _unclosed(html: str) -> set[tuple[int, int]]:
+    """Line and column of the hidden elements that have no end tag."""
+    waiting: dict[str, list[int]] = {}
+    for m in _HIDDEN_TAGS.finditer(html):
+        if not m["tag"] or m[0].endswith("/"):
+            continue
+        same = waiting.setdefault(m["tag"].lower(), [])
+        if not m["end"]:
+            same.append(m.start())
+        elif same:
+            same.pop()
+    places, line, column, at = set(), 1, 0, 0
+    for start in sorted(start for same in waiting.values() for start in same):
+        breaks = html.count("\n", at, start)
+        column = start - html.rfind("\n", at, start) - 1 if breaks else column + start - at
+        line, at = line + breaks, start
+        places.add((line, column))
+    return places
+
+
 class _Reader(HTMLParser):
     """Builds the tree; inline elements belong to the block around them."""
 
-    def __init__(self):
+    def __init__(self, unclosed: set[tuple[int, int]]):
         super().__init__(convert_charrefs=True)
+        self.unclosed = unclosed
         self.page, self.open, self.text = Page(), [], []
         self.hidden, self.links = [], 0
         self._enter("html", {})
@@ -106,13 +138,13 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
-            elif tag == "body":
+            around = self.hidden[-1]
+            if tag == "body" or (around == "head" and tag not in HEAD_CONTENT) or (around == _UNCLOSED and tag in BLOCKS):
                 self.hidden.clear()
-            return
+            elif tag != around and (around not in ("head", _UNCLOSED) or tag not in HIDDEN):
+                return
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            self.hidden.append(_UNCLOSED if self.getpos() in self.unclosed else tag)
         elif tag == "a":
             self.links = 1
         elif tag == "br":
@@ -126,9 +158,12 @@ class _Reader(HTMLParser):
                 self._enter(tag, dict(attrs))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+        if tag not in HIDDEN:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if self.hidden and self.hidden[-1] == _UNCLOSED and (tag in BLOCKS or tag == "head"):
+            self.hidden.clear()
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
@@ -145,6 +180,8 @@ class _Reader(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.text.append(data)
             block, size = self.page.blocks[self.open[-1]], len(data.strip())
@@ -154,7 +191,7 @@ class _Reader(HTMLParser):
 
 def read_page(html: str) -> Page:
     """Parse a page of any quality; unclosed and stray tags do no harm."""
-    reader = _Reader()
+    reader = _Reader(_unclosed(html))
     reader.feed(html)
     reader.close()
     reader.flush()
