@@ -16,35 +16,72 @@ from adlens.llm.decontamination import find_leaks
 from adlens.llm.near_duplicates import near_duplicates
 from adlens.llm.packing import pack_documents
 from adlens.llm.quality_rules import judge_quality
-from adlens.llm.secret_scan import mask_secrets
+from adlens.llm.secret_scan import mask_secrets, train_finder
 from adlens.sources.tables import read_table
 
 
+#: Tells rows apart, also those without an id or with the same one; exact copies share it.
+_KEY = "row_key"
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(_KEY, F.xxhash64("doc_id", "text"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """Key and text in the form of documents, so that verdicts name the row."""
+    return keyed.select(F.col(_KEY).alias("doc_id"), "text")
+
+
+def _keys_of(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(F.col("doc_id").alias(_KEY)).distinct()
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that the quality rules accept."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    keyed = _with_keys(docs)
+    good = _keys_of(judge_quality(_by_key(keyed)).where("kept"))
+    return keyed.join(good, _KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Only the first document of each group of near duplicates."""
-    firsts = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Only one document of each group of near duplicates: the one with the
+    smallest id, or any if none has an id."""
+    keyed = _with_keys(docs)
+    groups = near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias(_KEY), "component_id")
+    firsts = (
+        keyed.select(_KEY, "doc_id")
+        .distinct()
+        .join(groups.distinct(), _KEY)
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _KEY)).alias("first"))
+        .select(f"first.{_KEY}")
+    )
+    return keyed.join(firsts, _KEY, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents without a benchmark passage."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(docs)
+    leaks = _keys_of(find_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")))
+    return keyed.join(leaks, _KEY, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked and ``n_chars`` counted anew."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    # As text: pandas turns whole numbers next to a NULL into floats, which changes large ids.
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    return mask_secrets(named, train_finder(docs)).withColumns(
+        {c: value.cast(docs.schema[c].dataType) for c, value in (("doc_id", F.col("doc_id")), ("n_chars", F.length("text")))}
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents as pieces of packed token sequences."""
-    return pack_documents(docs)
+    keyed = _with_keys(docs)
+    packed = pack_documents(_by_key(keyed))
+    ids = keyed.select(_KEY, F.col("doc_id").alias("id")).distinct()
+    return packed.join(ids, packed["doc_id"] == ids[_KEY]).withColumn("doc_id", F.col("id")).drop(_KEY, "id")
 
 
 STAGES = [
