@@ -46,7 +46,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only one document of each group of near duplicates: the one with the
-    smallest id, or any if none has an id."""
+    smallest id, or any if none has an id. Of repeated rows one stays."""
     keyed = _with_keys(docs)
     groups = near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias(_KEY), "component_id")
     firsts = (
@@ -57,7 +57,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _KEY)).alias("first"))
         .select(f"first.{_KEY}")
     )
-    return keyed.join(firsts, _KEY, "left_semi").select(docs.columns)
+    return keyed.join(firsts, _KEY, "left_semi").dropDuplicates([_KEY]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
