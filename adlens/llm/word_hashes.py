@@ -33,15 +33,18 @@ class Words:
     """The words of several texts: ``hashes``, and for text ``i`` the words
     ``first[i]`` up to ``first[i + 1]``."""
 
-    def __init__(self, texts: list[str], letters_only: bool = False):
+    def __init__(self, texts: list[str], letters_only: bool = False, digits: bool = False):
         """ASCII capitals count as small letters. With ``letters_only``,
-        ASCII characters other than letters also separate words."""
+        ASCII characters other than letters also separate words, except for
+        digits if ``digits`` is set."""
         parts = [t.encode("utf-8", "replace") for t in texts]
         data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
         capital = (data >= 65) & (data <= 90)
         data = data + capital.astype(np.uint8) * np.uint8(32)
         if letters_only:
             gap = (data < 97) | ((data > 122) & (data < 128))
+            if digits:
+                gap &= (data < 48) | (data > 57)
         else:
             gap = (data == 32) | ((data >= 9) & (data <= 13))
         edges = np.flatnonzero(np.diff(gap, prepend=True))
