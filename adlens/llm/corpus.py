@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from adlens.sources.tables import read_table
 
 #: Text handled in one vectorised step; a longer text is a step of its own.
 STEP_CHARS = 1 << 20
+_OUT_ROWS = 10_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +41,41 @@ def steps(texts: list[str], max_chars: int = STEP_CHARS) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of rows that are sorted by ``keys``, one at a time."""
+    left = pd.DataFrame()
+    for batch in batches:
+        rows = pd.concat([left, batch], ignore_index=True) if len(left) else batch
+        values = rows[keys].to_numpy()
+        starts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *starts], starts):
+            yield rows.iloc[start:end]
+        left = rows.iloc[starts[-1] if len(starts) else 0 :]
+    if len(left):
+        yield left
+
+
+def map_groups(df: DataFrame, keys: list[str], change: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``change`` applied to each group of rows with equal ``keys``.
+
+    For many small groups: ``applyInPandas`` sends each one to Python by
+    itself, which takes longer than the work on a few rows.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done, rows = [], 0
+        for group in _groups(batches, keys):
+            done.append(change(group))
+            rows += len(done[-1])
+            if rows >= _OUT_ROWS:
+                yield pd.concat(done)
+                done, rows = [], 0
+        if rows:
+            yield pd.concat([part for part in done if len(part)])
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+
+
 def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     """At most ``rows`` rows, picked by a hash of their key, so that the
     same table always gives the same sample."""

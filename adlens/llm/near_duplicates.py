@@ -25,16 +25,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.corpus import documents, id_and_text, steps
+from adlens.llm.corpus import documents, id_and_text, map_groups, steps
 from adlens.llm.word_hashes import shingle_sets
+from adlens.operators.joins import broadcast_if_small
 from adlens.operators.materialize import reuse
 
 SIMILAR_PERCENT = 75
 COORDINATES = 32
 #: At a similarity of 0.75, a pair has fewer collisions once in 700,000 cases.
 MIN_COLLISIONS = 12
-#: Documents on either side of a block in which large groups are compared.
-BLOCK = 128
+#: Documents on either side of a block in which groups are compared, and their shingles.
+BLOCK, BLOCK_SHINGLES = 512, 2_000_000
+_SHINGLE_STEP = 1 << 14
 
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CARRIED = ["n_shingles", *_SKETCH]
@@ -164,27 +166,67 @@ def components(links: DataFrame) -> DataFrame:
         edges = handed.unionByName(lowest.select("u", F.col("m").alias("v"))).where("u != v").distinct()
 
 
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``n`` nodes with links a-b the smallest node that each can reach."""
+    root = np.arange(n)
+    while True:
+        new, low = root.copy(), np.minimum(root[a], root[b])
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def _may_link(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> np.ndarray:
+    """Which left and right rows lie in different components and are
+    promising, by the same test as everywhere else."""
+    same = np.zeros((len(left), len(right)), np.uint8)
+    for c in _SKETCH:
+        mine, theirs = (np.ascontiguousarray(side[c].to_numpy(np.int64)).view(np.uint8).reshape(-1, 8) for side in (left, right))
+        for byte in range(8):
+            same += mine[:, byte, None] == theirs[None, :, byte]
+    sizes = [side["n_shingles"].to_numpy(np.int64) for side in (left, right)]
+    small, large = np.minimum(sizes[0][:, None], sizes[1]), np.maximum(sizes[0][:, None], sizes[1])
+    apart = left["root"].to_numpy()[:, None] != right["root"].to_numpy()
+    return apart & (same >= MIN_COLLISIONS) & (small * 100 >= large * percent)
+
+
+def _promising_rows(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The rows of a block that may link with one of the other side."""
+    left, right = block[block["side"] == 0], block[block["side"] == 1]
+    may = _may_link(left, right, percent)
+    return pd.concat([left[may.any(axis=1)], right[may.any(axis=0)]])
+
+
 def _links_in_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Similar pairs of a left and a right row from different components.
+    """Which components the similar pairs of a block connect.
 
-    Sets become rows of a 0/1 matrix over the shingles that occur twice or
-    more; one matrix product gives the size of every intersection.
+    Sets become rows of 0/1 matrices over the shingles that occur twice or
+    more, a slice of them at a time; matrix products add up the sizes of all
+    intersections. However many pairs are similar, each component is linked
+    once, with the smallest one that it is connected with here.
     """
     left, right = block[block["side"] == 0], block[block["side"] == 1]
-    if left.empty or right.empty:
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = shingle_sets(left["text"].tolist() + right["text"].tolist())
     sizes = np.array([len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    used, row = count[column] > 1, np.repeat(np.arange(len(sets)), sizes)
-    place = np.cumsum(count > 1) - 1
-    matrix = np.zeros((len(sets), int((count > 1).sum())), np.float32)
-    matrix[row[used], place[column[used]]] = 1
-    common = matrix[: len(left)] @ matrix[len(left) :].T
+    _, column, count = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
+    used = count[column] > 1
+    row, place = np.repeat(np.arange(len(sets)), sizes)[used], (np.cumsum(count > 1) - 1)[column[used]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    common = np.zeros((len(left), len(right)), np.float64)
+    for at in range(0, int(place[-1]) + 1 if len(place) else 0, _SHINGLE_STEP):
+        start, end = np.searchsorted(place, [at, at + _SHINGLE_STEP])
+        matrix = np.zeros((len(sets), _SHINGLE_STEP), np.float32)
+        matrix[row[start:end], place[start:end] - at] = 1
+        common += matrix[: len(left)] @ matrix[len(left) :].T
     union = sizes[: len(left), None] + sizes[None, len(left) :] - common
-    apart = left["root"].to_numpy()[:, None] != right["root"].to_numpy()[None, :]
-    i, j = np.nonzero((100 * common >= percent * union) & apart)
-    return pd.DataFrame({"a": left["rep"].to_numpy()[i], "b": right["rep"].to_numpy()[j]})
+    i, j = np.nonzero((100 * common >= percent * union) & _may_link(left, right, percent))
+    roots, node = np.unique(np.concatenate([left["root"].to_numpy()[i], right["root"].to_numpy()[j]]), return_inverse=True)
+    reached = roots[local_roots(len(roots), node[: len(i)], node[len(i) :])]
+    return pd.DataFrame({"a": reached, "b": roots})[reached != roots]
 
 
 def _links_across(bundles: DataFrame, links: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -192,50 +234,38 @@ def _links_across(bundles: DataFrame, links: DataFrame, texts: DataFrame, percen
 
     A bundle joins the posting lists that have the same hub, so every pair
     to be counted meets in one. Members outside a bundle's largest component
-    are compared with all its members: pair by pair in a small bundle, in
-    blocks of up to about ``2 * BLOCK`` documents in a large one, so that a
-    large group emits its links only.
+    are compared with all its members, in blocks of bounded size that spread
+    over the tasks: first by their sketches, then the promising rows by
+    their texts.
     """
-    rooted = bundles.join(links.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-    sizes = (
+    rooted = reuse(
+        bundles.join(links.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    )
+    side = F.greatest(F.lit(1), F.least(F.lit(BLOCK), F.lit(BLOCK_SHINGLES) / F.max("longest")))
+    sizes = reuse(
         rooted.groupBy("bundle", "root")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("longest"))
         .groupBy("bundle")
-        .agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("members"))
-        .select("bundle", "members", F.col("most.root").alias("main"), (F.col("members") - F.col("most.n")).alias("others"))
-        .where("others > 0")
-    )
-    mixed = reuse(rooted.join(sizes, "bundle"))
-
-    few = mixed.where(F.col("members") <= BLOCK)
-    pairs = (
-        few.where("root != main")
-        .alias("x")
-        .join(few.alias("y"), "bundle")
-        .where(
-            (F.col("x.root") != F.col("y.root"))
-            & ((F.col("y.root") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
-            & _promising("x", "y", percent)
+        .agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("members"), F.floor(side).alias("side_rows"))
+        .where("members > most.n")
+        .select(
+            "bundle", F.col("most.root").alias("main"),
+            F.ceil((F.col("members") - F.col("most.n")) / F.col("side_rows")).alias("rows"),
+            F.ceil(F.col("members") / F.col("side_rows")).alias("columns"),
         )
-        .select(*_ordered("x", "y"))
-        .distinct()
-    )
-
-    many = mixed.where(F.col("members") > BLOCK).join(texts.withColumnRenamed("doc_id", "rep"), "rep")
-    row, column = (F.ceil(F.col(n) / BLOCK) for n in ("others", "members"))
-    own = F.xxhash64("rep")
-    left = many.where("root != main").select(
-        "bundle", F.pmod(own, row).alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), column - 1)).alias("j"),
-        F.lit(0).alias("side"), "rep", "root", "text",
-    )
-    right = many.select(
-        "bundle", F.explode(F.sequence(F.lit(0).cast("long"), row - 1)).alias("i"), F.pmod(own, column).alias("j"),
-        F.lit(1).alias("side"), "rep", "root", "text",
     )
-    blocks = left.unionByName(right).groupBy("bundle", "i", "j")
-    return _confirmed(pairs, texts, percent).unionByName(
-        blocks.applyInPandas(lambda block: _links_in_block(block, percent), "a long, b long")
+    mixed = rooted.join(broadcast_if_small(sizes), "bundle")
+    own, every = F.xxhash64("rep"), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    carried = ["rep", "root", *_CARRIED]
+    left = mixed.where("root != main").select(
+        "bundle", F.pmod(own, "rows").alias("i"), every("columns").alias("j"), F.lit(0).alias("side"), *carried
     )
+    right = mixed.select("bundle", every("rows").alias("i"), F.pmod(own, "columns").alias("j"), F.lit(1).alias("side"), *carried)
+    block = ["bundle", "i", "j"]
+    columns = ", ".join(f"{c} {'int' if c == 'side' else 'long'}" for c in [*block, "side", *carried])
+    promising = map_groups(left.unionByName(right), block, lambda rows: _promising_rows(rows, percent), columns)
+    with_texts = promising.join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+    return map_groups(with_texts, block, lambda rows: _links_in_block(rows, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:

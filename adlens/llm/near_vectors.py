@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.near_duplicates import components
+from adlens.llm.corpus import map_groups
+from adlens.llm.near_duplicates import components, local_roots
 from adlens.operators.materialize import reuse
 from adlens.operators.numbering import number_rows
 from adlens.sources.tables import read_table
@@ -74,19 +75,6 @@ def sort_keys(units: np.ndarray, passes: int) -> np.ndarray:
     return keys
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For ``n`` nodes with links a-b the smallest node that each can reach."""
-    root = np.arange(n)
-    while True:
-        new, low = root.copy(), np.minimum(root[a], root[b])
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _links_in_window(block: pd.DataFrame, size: int, similar: float, window: int) -> pd.DataFrame:
     """Similar pairs at most ``window`` places apart, as one link from each
     vector to the first one that it is connected with here."""
@@ -98,7 +86,7 @@ def _links_in_window(block: pd.DataFrame, size: int, similar: float, window: int
         i, j = np.nonzero(units[at : at + _STEP] @ units[at:end].T >= similar)
         near = (i < j) & (place[at + j] - place[at + i] <= window)
         found.append(np.stack([at + i[near], at + j[near]]))
-    root = _roots(len(units), *np.concatenate(found, axis=1))
+    root = local_roots(len(units), *np.concatenate(found, axis=1))
     linked = root != np.arange(len(units))
     return pd.DataFrame({"a": ids[root[linked]], "b": ids[linked]})
 
@@ -136,7 +124,7 @@ def _count_links(members: DataFrame, size: int, similar: float) -> DataFrame:
     carried = ["root", "rep", "copies", "vector"]
     left = dealt.select(*carried, F.lit(0).alias("side"), F.col("own").alias("i"), every.alias("j"))
     right = dealt.select(*carried, F.lit(1).alias("side"), every.alias("i"), F.col("own").alias("j"))
-    counts = left.unionByName(right).groupBy("root", "i", "j").applyInPandas(count, "rep long, links long")
+    counts = map_groups(left.unionByName(right), ["root", "i", "j"], count, "rep long, links long")
     return counts.groupBy("rep").agg(F.sum("links").alias("links"))
 
 
