@@ -11,21 +11,28 @@ The incremental form runs the same rules as a file stream over a landing
 folder: each run appends only rows it has not appended before, and the
 file sink's commit log plus the checkpoint make a stopped run resume
 where the last commit ended, without losing or repeating a row.
+
+Deliveries can also be loaded by run id (``load_deliveries``), with a ledger
+that accounts for every row, and exported CSV files as they arrive
+(``append_exports``). Both may be stopped and repeated at any point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.config import new_run_dir
 from adlens.functions.dates import DEFAULT_YEAR
+from adlens.functions.times import utc_date
 from adlens.operators.derive import with_date, with_romi
 from adlens.plans.ad_quality import quarantine_reason
 from adlens.plans.duck_sql import AD_ROWS_CTE
 from adlens.schema import AD_COLUMNS, AD_ROW_SCHEMA
+from adlens.sources.csv import DELIVERY_TIME, scan_csv
+from adlens.sources.runs import RUN, append_runs, ledger, read_runs
 from adlens.sources.tables import normalise_ad_rows, read_table, table_path
 from adlens.streaming.streams import read_stream
 
@@ -157,3 +164,112 @@ def ads_incremental_append_job(spark: SparkSession, tables_dir: str, year: int =
     run = new_run_dir(spark, "ads_incremental_append")
     append_deliveries(spark, table_path(tables_dir, "ad_performance"), f"{run}/load", f"{run}/checkpoint", year)
     return clean_rows(spark, f"{run}/load")
+
+
+# --- loading by run id -------------------------------------------------------
+
+RUN_FIGURES = ["received", "appended", "quarantined", "cost"]
+
+
+def _run_figures() -> dict[str, Column]:
+    clean = F.col("status") == CLEAN
+    cost = F.coalesce(F.sum(F.when(clean, F.col("cost"))), F.lit(0.0))
+    return dict(zip(RUN_FIGURES, [F.count(F.lit(1)), F.count_if(clean), F.count_if(~clean), cost]))
+
+
+def _append_classified(raw: DataFrame, run_id: Column, table_dir: str, year: int) -> None:
+    rows = classify(raw, year).select(run_id.alias(RUN), *CLEAN_COLUMNS, "reason", "status")
+    append_runs(rows, table_dir, _run_figures(), ("status",))
+
+
+def loaded_rows(spark: SparkSession, table_dir: str, run_type: str = "date") -> DataFrame:
+    """All rows loaded by run id, with their ``status`` (clean or
+    quarantine) and, in the quarantine, the ``reason``."""
+    columns = classify(spark.createDataFrame([], AD_ROW_SCHEMA)).select(
+        F.lit(None).cast(run_type).alias(RUN), *CLEAN_COLUMNS, "reason", "status"
+    )
+    return read_runs(spark, table_dir, columns.schema)
+
+
+def load_deliveries(raw: DataFrame, table_dir: str, year: int = DEFAULT_YEAR) -> None:
+    """Load each UTC day's delivery under that date as its run id: dated
+    rows to the clean part of the table, all others to the quarantine.
+    Deliveries that the table holds already are skipped."""
+    _append_classified(raw, utc_date(DELIVERY_TIME), table_dir, year)
+
+
+def delivery_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per delivery the rows received, appended and quarantined, and the
+    cost of the appended ones."""
+    found = ledger(spark, table_dir)
+    columns = f"{RUN} date, received bigint, appended bigint, quarantined bigint, cost double"
+    return spark.createDataFrame([], columns) if found is None else found.select(RUN, *RUN_FIGURES)
+
+
+def ads_delivery_ledger_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Load every day's delivery under its own run id into a fresh table and
+    return the ledger that accounts for every row received."""
+    table = f"{new_run_dir(spark, 'ads_delivery_ledger')}/load"
+    load_deliveries(read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA), table, year)
+    return delivery_ledger(spark, table)
+
+
+ADS_DELIVERY_LEDGER_SQL = AD_ROWS_CTE + """
+SELECT CAST(received_at AS DATE) AS run_id, count(*) AS received, count(date) AS appended,
+  count(*) - count(date) AS quarantined,
+  coalesce(sum(cost) FILTER (WHERE date IS NOT NULL), 0.0) AS cost
+FROM ad_rows GROUP BY ALL
+"""
+
+
+# --- exported CSV files ------------------------------------------------------
+
+EXPORT_COLUMNS = [c for c in CLEAN_COLUMNS if c != DELIVERY_TIME]
+# What Spark's binary file source returns; only the path is read.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def load_exports(spark: SparkSession, files: str | list[str], table_dir: str, run_id: str, year: int = DEFAULT_YEAR) -> None:
+    """Load exported CSV files as one run: dated rows to the clean part of
+    the table, all others to the quarantine. A file that lacks one of the
+    twelve columns fails the run."""
+    _append_classified(scan_csv(spark, files, AD_ROW_SCHEMA), F.lit(run_id), table_dir, year)
+
+
+def append_exports(
+    spark: SparkSession,
+    landing: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    year: int = DEFAULT_YEAR,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Load every CSV file that arrived in ``landing`` since the last run.
+
+    The stream follows the files and not their lines, since each file has a
+    header of its own. A batch is one run of the table: if it is replayed
+    after a stop, its rows still count once.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = [r["path"] for r in batch.collect()]
+        if files:
+            load_exports(spark, files, table_dir, f"{batch_id:020d}", year)
+
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    (
+        reader.load(landing)
+        .select("path")
+        .writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def exported_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The dated rows loaded from exports."""
+    return loaded_rows(spark, table_dir, "string").where(F.col("status") == CLEAN).select(*EXPORT_COLUMNS)

@@ -4,16 +4,21 @@ Spark's CSV reader knows one null token, so every column is read as text
 with the file header checked against the required names, the missing
 value tokens are nulled, and only then are the declared types applied.
 The casts run inside whole-stage code generation; nothing is inferred.
+
+Exports made at different times may order their columns differently. Files
+are therefore grouped by their first line and each group is read by its own
+header, so that every value goes to the column that its file names.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from adlens.sources.tables import require_columns
 
@@ -37,26 +42,28 @@ CSV_OPTIONS = {
 }
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+def _same_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
+    """The files under ``paths``, grouped by their first line: one short row
+    per file reaches the driver, which lists the files for a scan anyway."""
+    lines = spark.read.text(paths).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
+    )
+    firsts = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    groups = firsts.groupBy("line").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return sorted([unquote(f) for f in r["files"]] for r in groups.collect())  # Spark returns encoded paths
 
 
 # Candidate types for inference, narrowest first.
 INFERRED_TYPES = [T.LongType(), T.DoubleType(), T.TimestampType()]
 
 
-def _read_text(
-    reader: DataFrameReader | DataStreamReader, path: str, header: list[str], multi_line: bool = True
-) -> DataFrame:
+def _read_text(spark: SparkSession, files: list[str], multi_line: bool) -> DataFrame:
+    """Files with one header as text; columns without a name are left out."""
+    header = spark.read.options(**CSV_OPTIONS).csv(files[0]).columns
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    text = (
-        reader.options(**CSV_OPTIONS)
-        .option("multiLine", multi_line)
-        .option("enforceSchema", any(_BLANK_NAME.fullmatch(c) for c in header))
-        .schema(text_schema)
-        .csv(path)
-    )
-    return text.select(*[F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c) for c in header])
+    text = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).schema(text_schema).csv(files)
+    named = [c for c in header if not _BLANK_NAME.fullmatch(c)]
+    return text.select(*[F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c) for c in named])
 
 
 def infer_types(text: DataFrame) -> T.StructType:
@@ -86,43 +93,34 @@ def infer_types(text: DataFrame) -> T.StructType:
 
 def scan_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType | None = None,
     required: list[str] | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read header CSV files under ``path``.
-
-    With a declared ``schema`` (the default use), columns are matched by
-    header name, so their order in the file does not matter, and a header
-    lacking a required column (default: every declared column but the
-    delivery time, which exports lack) raises ``MissingColumnsError``. All
-    files under ``path`` must share one header; its blank names are ignored. Without one, column types are inferred from
-    the data by ``infer_types``. The tokens in ``MISSING_TOKENS`` and empty
-    fields become NULL; all other text keeps its case and spaces exactly.
-    With ``multi_line``, quoted fields may span lines and each file is read
-    by one task; without it, large files are split.
+    """Read header CSV files under ``path`` (a file, a folder or a list).
+
+    Columns are matched by the header of each file, so their order may
+    differ between files; columns with a blank name are ignored. A file that
+    lacks a required column raises ``MissingColumnsError``: with a declared
+    ``schema`` (the default use) every column but the delivery time, which
+    exports lack, and otherwise every column of the first file. Without a
+    schema, column types are inferred from the data by ``infer_types``. The
+    tokens in ``MISSING_TOKENS`` and empty fields become NULL; all other text
+    keeps its case and spaces exactly. With ``multi_line``, quoted fields may
+    span lines and each file is read by one task; without it, large files
+    are split.
     """
-    header = _header(spark, path)
-    text = _read_text(spark.read, path, header, multi_line)
-    return _typed(text, schema or infer_types(text), required, path)
-
-
-def stream_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    required: list[str] | None = None,
-    multi_line: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Header CSV files arriving in the folder ``path`` as a stream, read by
-    the rules of ``scan_csv``. The folder must hold a file already: its
-    header is that of all later ones."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _typed(_read_text(reader, path, _header(spark, path), multi_line), schema, required, path)
+    groups = _same_header(spark, path)
+    texts = [_read_text(spark, files, multi_line) for files in groups]
+    if not texts:
+        return spark.createDataFrame([], schema or T.StructType())
+    if schema is None:
+        required = required or texts[0].columns
+        for text, files in zip(texts, groups):
+            require_columns(text.columns, required, files[0])
+        schema = infer_types(reduce(DataFrame.unionByName, [t.select(*required) for t in texts]))
+    return reduce(DataFrame.unionAll, [_typed(t, schema, required, files[0]) for t, files in zip(texts, groups)])
 
 
 def _typed(text: DataFrame, schema: T.StructType, required: list[str] | None, path: str) -> DataFrame:

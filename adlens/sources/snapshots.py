@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 _COMMIT_MARK = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -36,7 +37,7 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
 
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest completely written version, or None."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return None
     versions = sorted(

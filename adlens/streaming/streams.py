@@ -28,7 +28,6 @@ from adlens.operators import sessions as S
 from adlens.operators.derive import with_date, with_date_and_romi
 from adlens.operators.materialize import reuse
 from adlens.schema import AD_COLUMNS, AD_ROW_SCHEMA, LOGIN_EVENT_SCHEMA, PAGE_REQUEST_SCHEMA
-from adlens.sources.csv import stream_csv
 from adlens.sources.snapshots import read_snapshot
 from adlens.sources.tables import normalise_ad_rows
 
@@ -49,12 +48,8 @@ def read_stream(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
-    file_format: str = "parquet",
 ) -> DataFrame:
-    """Files under ``path`` as a stream with a declared schema: Parquet, or
-    header CSV with ``file_format="csv"``."""
-    if file_format == "csv":
-        return stream_csv(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    """Parquet files under ``path`` as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -112,7 +107,6 @@ def start_ad_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     state_of=daily_state,
-    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the ad stream and return the running query.
 
@@ -121,7 +115,7 @@ def start_ad_stream(
     keyword form of ``DataStreamWriter.trigger`` (default: process what is
     available now, then stop). A restart with the same checkpoint resumes
     after the last committed batch."""
-    ads = read_stream(spark, source, AD_ROW_SCHEMA, max_files_per_trigger, file_format).select(*AD_COLUMNS)
+    ads = read_stream(spark, source, AD_ROW_SCHEMA, max_files_per_trigger).select(*AD_COLUMNS)
     state = state_of(ads, year)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -145,14 +139,13 @@ def run_ad_stream(
     year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
     state_of=daily_state,
-    file_format: str = "parquet",
 ) -> None:
     """Process every ad file available under ``source`` and stop.
     Rerunning with the same checkpoint picks up only files that arrived
     since."""
     start_ad_stream(
         spark, source, table_dir, checkpoint_dir, shape, year, max_files_per_trigger,
-        state_of=state_of, file_format=file_format,
+        state_of=state_of,
     ).awaitTermination()
 
 
