@@ -62,3 +62,22 @@ def read_runs(spark: SparkSession, table_dir: str, schema: T.StructType) -> Data
     stored = T.StructType([*schema.fields, T.StructField(_ATTEMPT, T.StringType())])
     rows = spark.read.schema(stored).parquet(f"{table_dir.rstrip('/')}/rows")
     return rows.join(broadcast_if_small(entries.select(RUN, _ATTEMPT)), [RUN, _ATTEMPT], "left_semi").select(schema.fieldNames())
+
+
+def read_latest(
+    spark: SparkSession, table_dir: str, schema: T.StructType, part: str, before: str | None = None
+) -> DataFrame:
+    """Of each value of the partition column ``part`` the rows of the newest
+    run that wrote it, for tables whose runs replace whole partitions.
+
+    The ledger entries must hold the values that a run wrote, as the array
+    ``parts``. Superseded partitions are not read. With ``before``, only
+    runs with a smaller id count.
+    """
+    entries = ledger(spark, table_dir)
+    if entries is None:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        entries = entries.where(F.col(RUN) < before)
+    newest = entries.select(RUN, F.explode("parts").alias(part)).groupBy(part).agg(F.max(RUN).alias(RUN))
+    return read_runs(spark, table_dir, schema).join(broadcast_if_small(newest), [part, RUN], "left_semi")
