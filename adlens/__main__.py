@@ -4,7 +4,8 @@
     spark-submit --py-files adlens.zip -m adlens JOB TABLES_DIR OUT_DIR
 
 JOB is a job name such as ``cost_and_ratio_report`` (the ``_job`` suffix
-may be left out); ``--list`` prints the available jobs.
+may be left out); ``--list`` prints the available jobs. With ``--csv``,
+TABLES_DIR holds exported CSV files of ad rows instead of tables.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from adlens.config import build_session
+from adlens.config import build_session, new_run_dir
 from adlens.plans import (
     accounts,
     ad_quality,
@@ -22,12 +23,18 @@ from adlens.plans import (
     approx_reports,
     breakdowns,
     budgets,
+    certainty,
     dashboard,
     facts,
     load,
     model_reports,
+    model_tests,
     session_reports,
 )
+from adlens.schema import AD_ROW_SCHEMA
+from adlens.sources.csv import scan_csv
+from adlens.sources.tables import table_path
+from adlens.streaming import changes
 from adlens.streaming import jobs as stream_jobs
 
 MODULES = [
@@ -42,6 +49,9 @@ MODULES = [
     budgets,
     facts,
     accounts,
+    certainty,
+    model_tests,
+    changes,
     stream_jobs,
 ]
 
@@ -62,6 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master when no session is running")
+    parser.add_argument("--csv", action="store_true", help="read ad rows from exported CSV files in TABLES_DIR")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -73,7 +84,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing folders; see --list")
     active = SparkSession.getActiveSession()
     spark = active or build_session(master=args.master or "local[*]", app_name=f"adlens-{name}")
-    jobs[name](spark, args.tables_dir).write.mode("errorifexists").parquet(args.out_dir)
+    tables = args.tables_dir
+    if args.csv:
+        tables = new_run_dir(spark, "csv_tables")
+        scan_csv(spark, args.tables_dir, AD_ROW_SCHEMA).write.parquet(table_path(tables, "ad_performance"))
+    jobs[name](spark, tables).write.mode("errorifexists").parquet(args.out_dir)
     return 0
 
 
