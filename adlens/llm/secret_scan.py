@@ -44,6 +44,17 @@ TRAINING_TOKENS = 20_000
 Span = tuple[str, int, int]
 
 
+def _stretches(spans: list[Span]) -> list[list[int]]:
+    """The stretches that the spans cover, in order and without overlap."""
+    covered: list[list[int]] = []
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
+    return covered
+
+
 def _codes(token: str) -> np.ndarray:
     return _CODES[np.frombuffer(token.encode("ascii"), np.uint8)]
 
@@ -99,10 +110,15 @@ class SecretFinder:
         found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGNED_CHARS]
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
+        # Both lists are walked in order: a token needs only the first span that ends after its start.
+        covered, at, random = _stretches(found), 0, []
         for m in TOKEN.finditer(text):
             start, end = m.span()
-            if all(end <= s or e <= start for _, s, e in found) and self.score(m[0]) >= self.threshold:
-                found.append(("random", start, end))
+            while at < len(covered) and covered[at][1] <= start:
+                at += 1
+            if (at == len(covered) or end <= covered[at][0]) and self.score(m[0]) >= self.threshold:
+                random.append(("random", start, end))
+        found += random
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def masked(self, text: str) -> str:
