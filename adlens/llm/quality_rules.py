@@ -26,6 +26,10 @@ KEEP_PROBABILITY = 0.5
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
 _GAP, _WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
+#: Letters with their vowel signs and joiners, which many scripts cannot do without, digits and white space.
+_NO_MARKS = r"[\p{L}\p{M}\p{N}\u200C\u200D\x20\x09-\x0D]+"
+#: Words in which repetition is measured, so that a long text isn't bad for its length.
+STRETCH = 250
 
 #: Property: vote bad from the first bound on, good below the second, else
 #: abstain. Most rules see one fault only, so its absence says nothing and
@@ -79,6 +83,12 @@ def _repeated_words(words: Column) -> Column:
     return _with(windows, counted)
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of each stretch of the text, added up."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, F.lit(STRETCH)))))
+
+
 def _chars(column: str, but: str) -> Column:
     """Characters of the column once those of the pattern ``but`` are gone."""
     return F.length(F.regexp_replace(column, but, "")).cast("long")
@@ -88,7 +98,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """The counts that the rules use, for every whole text (NULL: empty)."""
     hashes = F.transform(F.array_remove(F.split("text", _GAP), ""), lambda word: F.xxhash64(word))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    marks = F.regexp_replace("text", r"[\p{L}\p{N}\x20\x09-\x0D]+", "")
+    marks = F.regexp_replace("text", _NO_MARKS, "")
     texts = id_and_text(docs).withColumns({"words": hashes, "lines": lines, "marks": marks})
     return texts.select(
         "doc_id",
@@ -98,7 +108,7 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
-        F.size(F.array_distinct("words")).alias("n_distinct"),
+        _distinct_words(F.col("words")).alias("n_distinct"),
         _chars("marks", "[^!]+").alias("n_exclamations"),
         _chars("text", r"[^\p{Lu}]+").alias("n_capitals"),
         F.length("marks").alias("n_marks"),
