@@ -30,7 +30,8 @@ EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CARD = r"(?<![\d.])\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 _PHONE_FORMS = (
-    r"(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]\d{3,4}",
+    r"(?:\+\d{1,3}[ -]?\d{2,4}|(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)|0\d{1,3})[ -]?\d{3,4}[ -]\d{3,4}",
+    r"\d{3}[ -]\d{3}[ -]\d{4}",  # without a plus, a bracket or a zero, other groups are ordinary numbers
     r"\+\d(?:[ ./-]?(?:\(\d{1,4}\)|\d)){6,14}",  # international, grouped in any way or not at all
     r"(?:\(\d{3}\)[ .]?|\d{3}\.)\d{3}\.\d{4}",
     r"0\d(?:[ .-]\d{2}){4}",
