@@ -1,31 +1,43 @@
 """A fast quality score learnt from heuristics instead of labels.
 
-Several overlapping heuristics judge a bounded sample of documents; each
-may abstain. Expectation-maximisation estimates how accurate each one is,
-and the resulting probabilities of being good train a linear model over
-hashed features: character triples as written, and how much a text repeats
+Several overlapping heuristics judge every document; each may abstain.
+Expectation-maximisation over all their votes estimates how accurate each one
+is, and the resulting probabilities of being good train a linear model on a
+bounded sample, over hashed features: character triples as written, and how much a text repeats
 its words. The model alone then scores every document.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.llm.corpus import documents, id_and_text, sampled_texts, steps
 from adlens.llm.word_hashes import Words
 
-#: Documents that the heuristics judge and the model is fitted on at most.
+#: Documents that the linear scorer is fitted on at most.
 TRAINING_DOCUMENTS = 2_500
 KEEP_FROM = 0.5
 
 WEIGHT_BITS = 15
 _GRADES = 10
-_MARK = re.compile(r"[^\w\s]|_")
+#: Vowel signs and joiners belong to the letters.
+_MARK = regex.compile(r"[^\w\s\p{M}\u200C\u200D]|_")
+_LETTER = regex.compile(r"[\p{L}\p{M}]")
+_LAST = regex.compile(r"[\w\p{M}.,]")
+#: Words in which variety is measured, so that it doesn't fall with the length of a text.
+STRETCH = 250
+
+
+def _distinct_share(words: list[str]) -> float:
+    """Share of distinct words, as the mean over the stretches of the text."""
+    return sum(len(set(words[at : at + STRETCH])) for at in range(0, len(words), STRETCH)) / max(1, len(words))
 
 
 def judge(text: str) -> list[int]:
@@ -37,30 +49,45 @@ def judge(text: str) -> list[int]:
     words = text.split()
     if not words:
         return [-1, 0, 0, 0, -1, 0]
-    letters = max(1, sum(map(str.isalpha, text)))
+    letters = max(1, len(_LETTER.findall(text)))
     marks = len(_MARK.findall(text)) / letters
-    ends = sum(not (w[-1].isalnum() or w[-1] in ".,") for w in words)
-    varied = len(set(words)) > 0.4 * len(words)
+    ends = sum(not _LAST.match(w[-1]) for w in words)
+    distinct = _distinct_share(words)
     return [
-        int(marks < 0.06 and varied) or -int(marks >= 0.1),
+        int(marks < 0.06 and distinct > 0.4) or -int(marks >= 0.1),
         -int(sum(map(str.isupper, text)) >= 0.3 * letters),
         -int(text.count("!") >= 0.3 * len(words)),
         -int(ends >= 0.3 * len(words)),
-        -int(len(words) >= 20 and len(set(words)) <= 0.25 * len(words)),
+        -int(len(words) >= 20 and distinct <= 0.25),
         -int(sum(map(str.__eq__, words, words[1:])) >= 0.3 * len(words)),
     ]
 
 
-def posterior(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Probability of good for each row of votes, by expectation-maximisation
-    over the accuracies of the heuristics and the share of good rows."""
+def vote_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The different patterns of votes in the whole corpus, at most three to
+    the power of the number of heuristics, and how many documents have each."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter(tuple(judge(text)) for text in batch["text"])
+            yield pd.DataFrame({"votes": [list(v) for v in found], "n": list(found.values())})
+
+    votes = id_and_text(docs).select("text").mapInPandas(count, "votes array<int>, n long")
+    rows = votes.groupBy("votes").agg(F.sum("n").alias("n")).sort("votes").collect()
+    return np.array([r["votes"] for r in rows]), np.array([r["n"] for r in rows], np.float64)
+
+
+def posterior(votes: np.ndarray, n: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Probability of good for each pattern of votes, of which there are
+    ``n`` each, by expectation-maximisation over the accuracies of the
+    heuristics and the share of good documents."""
     accuracy, share = np.full(votes.shape[1], 0.9), 0.8
     good = np.full(len(votes), share)
     for _ in range(rounds):
         good = 1 / (1 + np.exp(-(np.log(share / (1 - share)) + votes @ np.log(accuracy / (1 - accuracy)))))
         right = np.where(votes > 0, good[:, None], 0) + np.where(votes < 0, 1 - good[:, None], 0)
-        accuracy = np.clip((right.sum(axis=0) + 9) / (np.abs(votes).sum(axis=0) + 10), 0.6, 0.99)
-        share = (good.sum() + 8) / (len(votes) + 10)
+        accuracy = np.clip((n @ right + 9) / (n @ np.abs(votes) + 10), 0.6, 0.99)
+        share = (n @ good + 8) / (n.sum() + 10)
     return good
 
 
@@ -75,7 +102,7 @@ class Features:
         self.sizes = np.array([len(p) for p in parts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         words = Words(texts)
-        distinct = [len(np.unique(words.hashes[a:b])) / max(1, b - a) for a, b in zip(words.first[:-1], words.first[1:])]
+        distinct = [_distinct_share(words.hashes[a:b].tolist()) for a, b in zip(words.first[:-1], words.first[1:])]
         self.grades = np.minimum((np.array(distinct) * _GRADES).astype(int), _GRADES - 1)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
@@ -101,9 +128,12 @@ def fit(texts: list[str], good: np.ndarray, rounds: int = 120) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame) -> np.ndarray:
-    """Judge and fit on at most ``TRAINING_DOCUMENTS`` documents."""
+    """Estimate how far the heuristics can be trusted from all documents,
+    and fit the scorer on at most ``TRAINING_DOCUMENTS`` of them."""
+    votes, n = vote_counts(docs)
+    good = dict(zip(map(tuple, votes.tolist()), posterior(votes, n))) if len(n) else {}
     texts = sampled_texts(docs, TRAINING_DOCUMENTS)
-    return fit(texts, posterior(np.array([judge(t) for t in texts])) if texts else np.zeros(0))
+    return fit(texts, np.array([good[tuple(judge(t))] for t in texts]))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
