@@ -7,11 +7,16 @@ and the attribute ``data-main-text`` marks what is main text.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 LABEL = "data-main-text"
 
-PAGES = 240
+PAGES = 480
+
+#: No element around the text: its blocks stand in the page itself.
+PLAIN = "{1}"
 
 _TEXT_FRAMES = [
     "<article {0}>{1}</article>",
@@ -21,7 +26,12 @@ _TEXT_FRAMES = [
     "<div id='content'><div class='story-body' {0}>{1}</div></div>",
     "<section class='article-text' {0}>{1}</section>",
     "<div><div {0}>{1}</div></div>",
+    "<div {0}>{1}</div>",
+    "<div class='hentry' {0}>{1}</div>",
+    PLAIN,
+    PLAIN,
 ]
+_OPENING = re.compile("<(?:p|h1|h2|ul|table|blockquote)\\b")
 _BEFORE = [
     "<nav><ul>{links}</ul></nav>",
     "<div class='menu'><ul>{links}</ul></div>",
@@ -29,6 +39,7 @@ _BEFORE = [
     "<div id='header'><h2>{line}</h2></div>",
     "<div class='cookie-notice'><p>{line}</p><a href='#'>ok</a></div>",
     "<div class='ad'>{line}</div>",
+    "<dialog class='cookie-consent'><p>{line}</p></dialog>",
     "<div class='breadcrumb'><a href='/'>{word}</a> <a href='/a'>{word}</a></div>",
 ]
 _AFTER = [
@@ -40,8 +51,8 @@ _AFTER = [
     "<div class='advertisement'><p>{line}</p></div>",
     "<div class='newsletter'><p>{line}</p></div>",
 ]
-_FOOTERS = ["<footer>&copy; {line}</footer>", "<div id='footer'><p>{line}</p></div>", "<footer><ul>{links}</ul><p>{line}</p></footer>"]
-_INSIDE = ["<div class='ad' {0}-not>{line}</div>", "<aside {0}-not><p>{line}</p></aside>", "<div class='share' {0}-not>{links}</div>", "<header {0}-not><p>{word}</p></header>"]
+_FOOTERS = ["<footer>&copy; {word}</footer>", "<footer><p>{word}</p></footer>", "<footer><a href='/i'>{word}</a> {word}</footer>", "<footer>&copy; {line}</footer>", "<div id='footer'><p>{line}</p></div>", "<footer><ul>{links}</ul><p>{line}</p></footer>"]
+_INSIDE = ["<div class='post-ad-slot' {0}-not>{line}</div>", "<div class='article-promo' {0}-not><p>{line}</p></div>", "<div class='ad' {0}-not>{line}</div>", "<aside {0}-not><p>{line}</p></aside>", "<div class='share' {0}-not>{links}</div>", "<header {0}-not><p>{word}</p></header>"]
 
 
 def labelled_pages(seed: int = 5) -> list[str]:
@@ -66,6 +77,10 @@ def labelled_pages(seed: int = 5) -> list[str]:
         kind = random.random()
         if kind < 0.1:
             return f"<h2>{words(2, 8)}</h2>"
+        if kind < 0.13:
+            return f"<h2><a href='/h'>{words(2, 8)}</a></h2>"
+        if kind < 0.15:
+            return f"<ul><li><a href='/l'>{words(2, 9)}</a></li><li><a href='/m'>{words(2, 9)}</a> {words(1, 9)}</li></ul>"
         if kind < 0.2:
             return f"<ul><li>{words(3, 20)}</li><li>{words(3, 20)}</li></ul>"
         if kind < 0.23:
@@ -79,6 +94,9 @@ def labelled_pages(seed: int = 5) -> list[str]:
         body = "".join(paragraph() for _ in range(random.integers(1, 12)))
         inside = some(_INSIDE, 2)
         heading = f"<h1>{words(2, 10)}</h1>" if random.random() < 0.8 else ""
-        text = str(random.choice(_TEXT_FRAMES)).format(LABEL, heading + (inside + body if random.random() < 0.5 else body + inside))
+        frame = str(random.choice(_TEXT_FRAMES))
+        if frame == PLAIN:
+            heading, body = (_OPENING.sub(rf"\g<0> {LABEL}", part) for part in (heading, body))
+        text = frame.format(LABEL, heading + (inside + body if random.random() < 0.5 else body + inside))
         pages.append(f"<html><body>{some(_BEFORE, 4)}{text}{some(_AFTER, 4)}{filled(str(random.choice(_FOOTERS)))}</body></html>")
     return pages

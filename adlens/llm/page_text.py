@@ -31,7 +31,7 @@ HIDDEN = {"script", "style", "template", "noscript", "head", "title", "svg", "if
 HEAD_CONTENT = {"title", "meta", "link", "base", "basefont", "bgsound", "script", "style", "template", "noscript", "noframes"}
 BLOCKS = set(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure "
-    "figcaption nav aside header footer form fieldset address details summary hr".split()
+    "figcaption nav aside header footer form fieldset address details summary dialog hr".split()
 )
 VOID = {"hr"}
 #: A new block of the first kind ends an open one of the second.
@@ -47,6 +47,9 @@ _HIDDEN_TAGS = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 
+#: End of a sentence in the scripts that mark one.
+_SENTENCE = re.compile(r"[.!?…](?=\s|$)|[。！？।۔]")
+
 _WORDS = {
     "text": "article content post entry main body story text prose",
     "menu": "nav menu navigation breadcrumb breadcrumbs pagination tabs toolbar skip",
@@ -64,6 +67,7 @@ _TAGS = {
 FEATURES = [
     "always", *dict.fromkeys(_TAGS.values()), "other", *_WORDS, *(f"inside_{k}" for k in _WORDS),
     "inside_article", "inside_nav", "inside_aside", "inside_header", "inside_footer", "inside_form", "linked", "short", "long",
+    "prose", "holds_prose", "among_prose", "among_links",
 ]
 _PLACE = {name: i for i, name in enumerate(FEATURES)}
 
@@ -79,6 +83,9 @@ class Block:
     label: bool = False
     chars: int = 0
     linked: int = 0
+    sentences: int = 0
+    around: Block | None = None
+    prose_children: int = 0
 
 
 @dataclass
@@ -127,7 +134,7 @@ class _Reader(HTMLParser):
         inherited = above.inherited | {f"inside_{k}" for k in above.own} if above else set()
         label = LABEL in attributes or bool(above and above.label and f"{LABEL}-not" not in attributes)
         self.open.append(len(self.page.blocks))
-        self.page.blocks.append(Block(tag, parent, own, inherited, label))
+        self.page.blocks.append(Block(tag, parent, own, inherited, label, around=above))
 
     def flush(self) -> None:
         """End the current piece of text."""
@@ -187,6 +194,7 @@ class _Reader(HTMLParser):
             block, size = self.page.blocks[self.open[-1]], len(data.strip())
             block.chars += size
             block.linked += size * self.links
+            block.sentences += len(_SENTENCE.findall(data))
 
 
 def read_page(html: str) -> Page:
@@ -196,6 +204,9 @@ def read_page(html: str) -> Page:
     reader.close()
     reader.flush()
     blocks = reader.page.blocks
+    for block in blocks:
+        if block.around and _is_prose(block):
+            block.around.prose_children += 1
     for block in reversed(blocks):
         if block.parent >= 0:
             blocks[block.parent].chars += block.chars
@@ -203,10 +214,25 @@ def read_page(html: str) -> Page:
     return reader.page
 
 
+def _is_prose(block: Block) -> bool:
+    """Whether the block itself holds a sentence that is no link."""
+    return block.sentences > 0 and block.linked * 2 <= block.chars
+
+
 def _features(block: Block) -> list[int]:
+    """Names say most where a page has them; on a plain page the text and its neighbours must do."""
     names = {"always"} | block.own | block.inherited
+    around = block.around
     if block.linked * 2 > block.chars:
         names.add("linked")
+    if around and around.linked * 2 > around.chars:
+        names.add("among_links")
+    if _is_prose(block):
+        names.add("prose")
+    if block.prose_children > 1:
+        names.add("holds_prose")
+    if around and around.prose_children > 1:
+        names.add("among_prose")
     names.add("short" if block.chars < 40 else "long" if block.chars > 200 else "always")
     return [_PLACE[n] for n in names if n in _PLACE]
 
@@ -248,7 +274,7 @@ class PageModel:
         return "\n".join(text for block, text in page.pieces if main[block] >= 0.5)
 
 
-def train(pages: list[str], rounds: int = 300) -> PageModel:
+def train(pages: list[str], rounds: int = 1200) -> PageModel:
     """Learn both factors from pages whose main text is marked.
 
     The parent-child factor holds how much more often two states meet than
@@ -268,7 +294,7 @@ def train(pages: list[str], rounds: int = 300) -> PageModel:
     weights = np.zeros(len(FEATURES))
     for _ in range(rounds):
         miss = labels - 1 / (1 + np.exp(-x @ weights))
-        weights += 2.0 * (x.T @ miss / len(labels) - 0.0005 * weights)
+        weights += 3.0 * (x.T @ miss / len(labels) - 0.0001 * weights)
     return PageModel(weights.tolist(), joint.tolist())
 
 
