@@ -36,7 +36,7 @@ COORDINATES = 32
 MIN_COLLISIONS = 12
 #: Documents on either side of a block in which groups are compared, and their shingles.
 BLOCK, BLOCK_SHINGLES = 512, 2_000_000
-_SHINGLE_STEP = 1 << 14
+_SHINGLE_STEP = 1 << 12
 
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CARRIED = ["n_shingles", *_SKETCH]

@@ -19,8 +19,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 ID_BYTES = 4
 
-#: Words kept by one worker before it starts afresh; about 150 MB.
-_KEPT_WORDS = 600_000
+#: Words kept by one worker before it starts afresh; about 100 MB.
+_KEPT_WORDS = 400_000
 #: str.split() also cuts at these control characters; the tokenizer does not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
