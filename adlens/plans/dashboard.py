@@ -62,16 +62,18 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     root = out_dir.rstrip("/")
     staging_run = f"{root}/_staging/run-{uuid.uuid4().hex[:12]}"
     staging = f"{staging_run}/ad_performance"
-    read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA).write.mode(
-        "errorifexists"
-    ).parquet(staging)
-    rows = normalise_ad_rows(spark.read.schema(AD_ROW_SCHEMA).parquet(staging)).select(*AD_COLUMNS)
-    builders = _reports(spark, rows)
     manifest = []
-    for name in REPORT_NAMES:
-        path = write_snapshot(builders[name](), f"{root}/{name}")
-        manifest.append((name, spark.read.parquet(path).count()))
-    _remove_own_folder(spark, staging_run)
+    try:
+        read_table(spark, tables_dir, "ad_performance", AD_ROW_SCHEMA).write.mode(
+            "errorifexists"
+        ).parquet(staging)
+        rows = normalise_ad_rows(spark.read.schema(AD_ROW_SCHEMA).parquet(staging)).select(*AD_COLUMNS)
+        builders = _reports(spark, rows)
+        for name in REPORT_NAMES:
+            path = write_snapshot(builders[name](), f"{root}/{name}")
+            manifest.append((name, spark.read.parquet(path).count()))
+    finally:
+        _remove_own_folder(spark, staging_run)
     result = spark.createDataFrame(manifest, "report string, row_count bigint")
     write_snapshot(result.coalesce(1), f"{root}/_manifest")
     return result
@@ -79,7 +81,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete the staging folder this run created, once every table that
-    reads it has been written."""
+    reads it has been written or the run has failed."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
