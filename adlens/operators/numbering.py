@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import broadcast_if_small
 from adlens.operators.materialize import reuse
 
 #: Bits that Spark gives to a row's place within its partition.
@@ -27,11 +28,11 @@ def number_rows(df: DataFrame, *order: Column | str, name: str = "position") ->
     before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0))
     partition = F.shiftright(F.monotonically_increasing_id(), _PLACE_BITS)
     place = F.monotonically_increasing_id() - F.shiftleft(partition, _PLACE_BITS)
-    # One row per partition, so it is small enough to broadcast at any size of df.
+    # One row per partition.
     starts = df.sparkSession.createDataFrame(list(enumerate(before)), f"{name}_part long, {name}_start long")
     return (
         ordered.withColumns({f"{name}_part": partition, f"{name}_place": place})
-        .join(F.broadcast(starts), f"{name}_part")
+        .join(broadcast_if_small(starts), f"{name}_part")
         .withColumn(name, F.col(f"{name}_start") + F.col(f"{name}_place"))
         .select(*df.columns, name)
     )
