@@ -57,7 +57,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _KEY)).alias("first"))
         .select(f"first.{_KEY}")
     )
-    return keyed.join(firsts, _KEY, "left_semi").dropDuplicates([_KEY]).select(docs.columns)
+    # The second hash keeps both of two different documents whose keys clash.
+    kept = keyed.join(firsts, _KEY, "left_semi").withColumn("second_key", F.xxhash64("text", "doc_id"))
+    return kept.dropDuplicates([_KEY, "second_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
