@@ -40,10 +40,8 @@ def fit_and_hold_out(
 
 
 def predicted(fit: FR.ForestFit, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the forest's prediction as ``name``; texts stay raw."""
-    _, text = FR.feature_columns(DEFAULT_EXCLUDE)
-    raw = rows.withColumns({f"{c}__raw": F.col(c) for c in text})
-    scored = fit.model.transform(FR.encoder_rows(raw, DEFAULT_EXCLUDE)).withColumns({c: F.col(f"{c}__raw") for c in text})
+    """``rows`` with the forest's prediction as ``name``."""
+    scored = fit.model.transform(FR.training_rows(rows, FR.feature_columns(DEFAULT_EXCLUDE)[0]))
     return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
