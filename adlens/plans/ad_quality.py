@@ -137,14 +137,16 @@ UNION ALL SELECT 'late_row', count(*) FILTER (WHERE date IS NOT NULL AND
 """.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(AD_COLUMNS)).replace("DATE_EXPR", DATE_EXPR)
 
 
-def quarantine_reason(year: int = DEFAULT_YEAR) -> Column:
+def quarantine_reason(year: int = DEFAULT_YEAR, date: Column | None = None) -> Column:
     """Why a row cannot be dated: the first of null_month, null_day,
-    unknown_month and no_such_day that applies; NULL for datable rows."""
+    unknown_month and no_such_day that applies; NULL for datable rows.
+    Rows that have their ``date`` already need not derive it again."""
+    date = date_from_parts("month", "day", year) if date is None else date
     return (
         F.when(F.col("month").isNull(), F.lit("null_month"))
         .when(F.col("day").isNull(), F.lit("null_day"))
         .when(month_number("month").isNull(), F.lit("unknown_month"))
-        .when(date_from_parts("month", "day", year).isNull(), F.lit("no_such_day"))
+        .when(date.isNull(), F.lit("no_such_day"))
     )
 
 

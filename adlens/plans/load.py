@@ -57,7 +57,7 @@ def classify(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Normalised rows with ``date``, ``romi``, ``reason`` (NULL when the
     row has a date) and ``status`` (clean or quarantine)."""
     rows = with_romi(with_date(null_text_tokens(normalise_ad_rows(raw)), year))
-    return rows.withColumn("reason", quarantine_reason(year)).withColumn(
+    return rows.withColumn("reason", quarantine_reason(year, F.col("date"))).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
 

@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from adlens.plans import ad_quality, ad_reports, approx_reports, breakdowns, session_reports
+from adlens.plans import ad_quality, ad_reports, approx_reports, breakdowns, load, session_reports
+from adlens.schema import AD_ROW_SCHEMA
 
 JOBS = [
     ad_reports.row_cost_per_conversion_job,
@@ -65,3 +66,12 @@ def test_selection_and_pruning_reach_the_scan(spark, tiny_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(campaign_number" in text or "EqualTo(campaign_number" in text
     assert "placement" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_classifying_a_row_looks_its_month_up_only_a_few_times(spark):
+    """Each copy of the lookup lengthens the code that runs for every row,
+    until Java no longer compiles it."""
+    row = ("May", 3, "camp 1", "High", "wide", "web:1", 9, 3.0, 1, 1.0, 1, 1.0, None)  # made up for the test
+    rows = spark.createDataFrame([row], AD_ROW_SCHEMA)
+    text = load.classify(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < text.count("December") <= 4
